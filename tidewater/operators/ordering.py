@@ -27,9 +27,11 @@ def nearest_known(
     bucket: str,
     out: str,
     direction: str = "forward",
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add ``out``: the nearest non-null ``value`` at or before (``forward``)
     or at or after (``backward``) each row, within ``keys`` ordered by ``order``.
+    With ``inclusive=False`` the row itself is skipped (strictly before/after).
 
     ``bucket`` is a column that is constant over consecutive runs of ``order``
     (for example the month of a timestamp).  Windows run per (keys, bucket);
@@ -39,13 +41,17 @@ def nearest_known(
     keys = list(keys)
     known = F.col(value).isNotNull()
     if direction == "forward":
-        local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, 0 if inclusive else -1
+        )
         local = F.last(value, ignorenulls=True).over(local_w)
         edge = F.max(F.when(known, F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
         carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
         carry = F.last("_edge", ignorenulls=True).over(carry_w)
     elif direction == "backward":
-        local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
+        local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(
+            0 if inclusive else 1, Window.unboundedFollowing
+        )
         local = F.first(value, ignorenulls=True).over(local_w)
         edge = F.min(F.when(known, F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
         carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
@@ -67,6 +73,31 @@ def nearest_known(
     )
 
 
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: str, value: str | Column, bucket: str, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows at or before each row within
+    ``keys`` ordered by ``order`` (unique per key).  Sums run inside
+    (keys, bucket) windows; earlier buckets' totals come from a small table."""
+    keys = list(keys)
+    v = F.col(value) if isinstance(value, str) else value
+    staged = df.withColumn("_v", v)
+    local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        staged.groupBy(*keys, bucket)
+        .agg(F.sum("_v").alias("_tot"))
+        .withColumn("_carry", F.coalesce(F.sum("_tot").over(carry_w), F.lit(0)))
+        .select(*keys, bucket, "_carry")
+    )
+    return (
+        staged.withColumn("_local", F.sum("_v").over(local_w))
+        .join(totals, on=[*keys, bucket], how="left")
+        .withColumn(out, F.col("_local") + F.col("_carry"))
+        .drop("_v", "_local", "_carry")
+    )
+
+
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pos: str = "pos") -> DataFrame:
     """Add ``pos``: the 0-based position of each row within ``keys`` in ``order``.
 
