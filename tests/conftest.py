@@ -68,6 +68,12 @@ def _plain(v):
     return v
 
 
+def _is_null(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -91,11 +97,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
     e = expected.sort_values(keys).reset_index(drop=True)
     for c in a.columns:
         for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
-            if x is None or y is None or (isinstance(x, float) and math.isnan(x)) or (
-                isinstance(y, float) and math.isnan(y)
-            ):
-                xn = x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT
-                yn = y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NaT
+            xn, yn = _is_null(x), _is_null(y)
+            if xn or yn:
                 assert xn == yn, f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
             elif isinstance(x, float) or isinstance(y, float):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (

@@ -69,3 +69,19 @@ def storage_root(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named output table under the storage root."""
     return os.path.join(storage_root(spark), "tables", name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def input_tag(root: str) -> str:
+    """A short stable tag of an input folder, so state kept for one input is
+    never resumed against another."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
