@@ -363,3 +363,22 @@ def recalibrate(curves: DataFrame, lab: DataFrame, fit: DataFrame) -> DataFrame:
         tf.log_strength(F.col("maturity"), a, b).alias("strength"),
         calibrated.alias("calibrated"),
     )
+
+
+# A strength broadcast: four digits, a point, four digits, optional spaces, 'MPa'.
+BEACON_PATTERN = r"^([0-9]{4}\.[0-9]{4}) *MPa$"
+
+
+def latest_beacon(scans: DataFrame) -> DataFrame:
+    """Latest valid strength broadcast per device (by ts, then event_id) and
+    the number of scans heard from it; devices with no valid payload are
+    left out.  Input columns: device_id, ts, event_id, payload."""
+    valid = F.coalesce(F.col("payload").rlike(BEACON_PATTERN), F.lit(False))
+    value = F.regexp_extract("payload", BEACON_PATTERN, 1).cast("double")
+    best = F.max(F.when(valid, F.struct("ts", "event_id", value.alias("strength"))))
+    return (
+        scans.groupBy(DEVICE)
+        .agg(best.alias("_b"), F.count(F.lit(1)).alias("n_scans"))
+        .where(F.col("_b").isNotNull())
+        .select(DEVICE, F.col("_b.strength").alias("strength"), F.col("_b.ts").alias("ts"), "n_scans")
+    )
