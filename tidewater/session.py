@@ -16,8 +16,19 @@ REQUIRED_CONF = {
 }
 
 
+def ship_package() -> None:
+    """Send this package's Python functions to executors by value, so pandas
+    UDFs and state functions run without installing the package there."""
+    from pyspark import cloudpickle
+
+    import tidewater
+
+    cloudpickle.register_pickle_by_value(tidewater)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on (all are session-level)."""
+    ship_package()
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
