@@ -174,3 +174,38 @@ def lag_cross_products(
     return lagged.where(~F.col("_halo")).groupBy(*keys).agg(
         *[F.sum(f"s_{k}").alias(f"s_{k}") for k in range(1, max_lag + 1)]
     )
+
+
+def with_lags(
+    df: DataFrame,
+    keys: Sequence[str],
+    step_index: str,
+    cols: Sequence[str],
+    max_lag: int,
+    bucket_steps: int = 512,
+) -> DataFrame:
+    """Add ``<col>_l<k>`` for k = 1..max_lag: the value ``k`` grid steps back
+    within the key (NULL when that step has no row).
+
+    Same bucket-and-halo layout as :func:`lag_cross_products`: windows never
+    span more than one bucket plus ``max_lag`` copied rows.
+    """
+    keys = list(keys)
+    size = max(bucket_steps, max_lag)
+    base = df.withColumn("_b", F.floor(F.col(step_index) / size))
+    own = base.withColumn("_halo", F.lit(False))
+    halo = (
+        base.where(F.col(step_index) - F.col("_b") * size >= size - max_lag)
+        .withColumn("_b", F.col("_b") + 1)
+        .withColumn("_halo", F.lit(True))
+    )
+    w = Window.partitionBy(*keys, "_b").orderBy(step_index)
+    lagged = own.unionByName(halo).select(
+        "*",
+        *[
+            F.when(F.lag(step_index, k).over(w) == F.col(step_index) - k, F.lag(c, k).over(w)).alias(f"{c}_l{k}")
+            for c in cols
+            for k in range(1, max_lag + 1)
+        ],
+    )
+    return lagged.where(~F.col("_halo")).drop("_b", "_halo")

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import arima
 from tidewater.operators import forecast as fc
 from tidewater.operators import series as sr
 from tidewater.session import table_path
@@ -155,3 +156,67 @@ def read_wide_series_csv_job(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(spark, "wide_series_csv")
     columns = write_wide_series_csv(fixed, path)
     return read_wide_series_csv(spark, path, "time", columns)
+
+
+TRAIN_START = dt.datetime(2010, 1, 1)
+TRAIN_END = dt.datetime(2021, 1, 1)
+TEST_START = dt.datetime(2022, 1, 1)
+TEST_END = dt.datetime(2023, 1, 1)
+# Series with less training history than this in 2010-2020 (those that start
+# later) are fitted on everything before the test year instead.
+MIN_TRAIN_HOURS = 24 * 90
+
+
+def _daily_grid(spark: SparkSession, root: str) -> DataFrame:
+    days = sr.daily_means(repaired(spark, root))
+    return days.select(sr.KEY, F.floor(F.unix_date("day")).alias("t"), F.col("mean_value").alias("value"))
+
+
+def arima_order_selection(spark: SparkSession, root: str) -> DataFrame:
+    """All 105 ARIMA orders per series fitted on daily means and ranked by AIC;
+    rank 1 is the order refitted on hourly data."""
+    fits = arima.select_orders(_daily_grid(spark, root), "t", "value")
+    return fits.withColumn("selected", F.col("rank") == 1)
+
+
+def _chosen_models(spark: SparkSession, root: str) -> DataFrame:
+    chosen = arima.select_orders(_daily_grid(spark, root), "t", "value").where(F.col("rank") == 1)
+    fixed = repaired(spark, root).where(F.col("value").isNotNull())
+    in_window = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TRAIN_END))
+    history = fixed.groupBy(sr.KEY).agg(F.count_if(in_window).alias("_n_train"))
+    pre_test = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TEST_START))
+    train = fixed.join(history, on=sr.KEY).where(
+        F.when(F.col("_n_train") >= MIN_TRAIN_HOURS, in_window).otherwise(pre_test)
+    )
+    hourly = train.select(sr.KEY, sr.hour_index("ts").alias("t"), "value")
+    return arima.fit_chosen(hourly, "t", "value", chosen).checkpoint(eager=True)
+
+
+def arima_forecasts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """One-step-ahead forecasts on 2022 from each series' frozen hourly model."""
+    models = _chosen_models(spark, root)
+    test = repaired(spark, root).where((F.col("ts") >= F.lit(TEST_START)) & (F.col("ts") < F.lit(TEST_END)))
+    return arima.one_step_forecasts(test, models), models
+
+
+def arima_one_step_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen order fitted on 2010-2020 hourly data (all pre-2022 data for
+    series that start too late), scored one step ahead on 2022."""
+    forecasts, models = arima_forecasts(spark, root)
+    forecasts = forecasts.checkpoint(eager=True)
+    write_table(forecasts, table_path(spark, "arima_forecasts"))
+    scores = fc.score_forecasts(forecasts, [sr.KEY])
+    return models.select(sr.KEY, "p", "d", "q").join(scores, on=sr.KEY).select(
+        sr.KEY, "p", "d", "q", *fc.METRIC_COLUMNS
+    )
+
+
+def arima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Ljung-Box and Jarque-Bera tests of the ARIMA test-year residuals per
+    series; their ACF and Q-Q points are written as tables beside it."""
+    forecasts, _ = arima_forecasts(spark, root)
+    forecasts = forecasts.checkpoint(eager=True)
+    errs = forecasts.select(sr.KEY, "ts", (F.col("actual") - F.col("forecast")).alias("e"))
+    write_table(fc.autocorrelation(errs, "e", 40), table_path(spark, "arima_residual_acf"))
+    write_table(fc.qq_points(forecasts), table_path(spark, "arima_residual_qq"))
+    return fc.residual_tests(forecasts)
