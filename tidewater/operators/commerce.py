@@ -577,3 +577,15 @@ def allocate_stock(lines: DataFrame, products: DataFrame, order: Sequence[str],
         .join(replayed, on=["order_id", "position"])
         .unionByName(no_product)
     )
+
+
+def reconcile_carts(local: DataFrame, server: DataFrame) -> DataFrame:
+    """Merge browser-local cart lines with saved server cart lines (both
+    ``user_id, pos, product, quantity``): a user with a non-empty server cart
+    gets it whole; otherwise the local cart is kept.  An anti-join, so no
+    user's lines are ever compared pairwise."""
+    has_server = server.select("user_id").distinct()
+    kept_local = local.join(has_server, on="user_id", how="left_anti")
+    return server.select("user_id", "pos", "product", "quantity", F.lit("server").alias("source")).unionByName(
+        kept_local.select("user_id", "pos", "product", "quantity", F.lit("local").alias("source"))
+    )

@@ -1,4 +1,4 @@
-"""Streaming shop jobs: running customer totals and in-order stock allocation."""
+"""Streaming shop jobs: running customer totals, in-order stock allocation and live carts."""
 
 from __future__ import annotations
 
@@ -131,3 +131,91 @@ def run_inventory_ledger(spark: SparkSession, orders: DataFrame, products: DataF
     )
     q2.awaitTermination()
     return read_appended(spark, out_dir, LEDGER_SCHEMA).unionByName(read_appended(spark, orphan_dir, LEDGER_SCHEMA))
+
+
+CART_STATE = T.StructType(
+    [
+        T.StructField(
+            "lines",
+            T.ArrayType(T.StructType([T.StructField("product", T.StringType()), T.StructField("quantity", T.LongType())])),
+        ),
+        T.StructField("events", T.LongType()),
+        T.StructField("refused", T.LongType()),
+    ]
+)
+CART_SCHEMA = T.StructType(
+    [
+        T.StructField("user", T.StringType()),
+        T.StructField("cart", CART_STATE["lines"].dataType),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("n_refused", T.LongType()),
+    ]
+)
+
+
+def fold_cart(lines: dict, op: str, product, quantity, stock) -> bool:
+    """Apply one cart event to ``lines`` (product -> quantity); returns False
+    when the store refuses it.  add accumulates (default 1) within stock and
+    needs a known product; set needs an existing line and 1 <= qty <= stock;
+    remove drops a line; clear and checkout empty the cart."""
+    if op in ("clear", "checkout"):
+        lines.clear()
+        return True
+    if op == "remove":
+        lines.pop(product, None)
+        return True
+    known = stock is not None
+    level = int(stock) if known else 0
+    if op == "add":
+        qty = 1 if quantity is None else int(quantity)
+        new = lines.get(product, 0) + qty
+        if not known or qty < 1 or new > level:
+            return False
+        lines[product] = new
+        return True
+    if op == "set":
+        if product not in lines or quantity is None or not 1 <= int(quantity) <= level:
+            return False
+        lines[product] = int(quantity)
+        return True
+    return False
+
+
+def _cart_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    events = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+    if state.exists:
+        saved_lines, n, refused = state.get
+        lines = {r[0]: int(r[1]) for r in ([] if saved_lines is None else saved_lines)}
+    else:
+        lines, n, refused = {}, 0, 0
+    for op, product, qty, stock in zip(events["op"], events["product"], events["quantity"], events["stock"]):
+        q = None if qty is None or pd.isna(qty) else int(qty)
+        s = None if stock is None or pd.isna(stock) else int(stock)
+        if not fold_cart(lines, op, product, q, s):
+            refused += 1
+        n += 1
+    saved = [(p, q) for p, q in lines.items()]
+    state.update((saved, n, refused))
+    yield pd.DataFrame({"user": [key[0]], "cart": [saved], "n_events": [n], "n_refused": [refused]})
+
+
+def run_cart_state(spark: SparkSession, events: DataFrame, products: DataFrame, home: str) -> DataFrame:
+    """Live cart per user from a cart event stream (``user, seq, op, product,
+    quantity``) checked against catalog stock; the latest cart of each user is
+    upserted into a keyed table every micro-batch."""
+    stock = products.select(F.col("id").alias("product"), F.coalesce(F.col("stock"), F.lit(0)).cast("long").alias("stock"))
+    joined = events.join(stock, on="product", how="left").select("user", "seq", "op", "product", "quantity", "stock")
+    carts = joined.groupBy("user").applyInPandasWithState(
+        _cart_user, CART_SCHEMA, CART_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    table = KeyedTable(spark, f"{home}/carts", ["user"])
+    q = (
+        carts.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: table.upsert(b, i))
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    cur = table.current()
+    return cur if cur is not None else spark.createDataFrame([], CART_SCHEMA)
