@@ -1,29 +1,15 @@
-"""Shared fixtures: a local Spark session with a private storage folder, the
-test-data folder from ``TEST_DATA_DIR``, and a DuckDB comparison helper."""
+"""Shared fixtures: a local Spark session with a private storage folder and
+the test-data folders named by ``TEST_DATA_DIR``."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
+from support import data_dir
 from tidewater.session import local_session
 
-TABLES = [
-    "farm_output", "sensor_frames", "log_dumps", "lab_strengths", "dev_projects", "fund_investors",
-    "mail_messages", "meeting_transcripts", "products", "catalog_changes", "shop_users", "shop_orders",
-    "events", "embeddings", "conversations",
-]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,65 +30,3 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
-def duck_query(root: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _plain(v):
-    if v.__class__.__name__ == "Decimal":
-        return float(v)
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return pd.Timestamp(v)
-    if isinstance(v, dt.datetime):
-        return pd.Timestamp(v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None))
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_plain(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_plain(x) for x in v)
-    return v
-
-
-def _is_null(v) -> bool:
-    if v is None or v is pd.NaT or v is pd.NA:
-        return True
-    return isinstance(v, float) and math.isnan(v)
-
-
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object:
-            out[c] = s.map(_plain)
-    return out
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str], rel: float = 1e-9,
-                     abs_tol: float = 1e-9) -> None:
-    """Same columns, same keys, values equal (floats within tolerance)."""
-    actual, expected = _normalise(actual), _normalise(expected)
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    a = actual.sort_values(keys).reset_index(drop=True)
-    e = expected.sort_values(keys).reset_index(drop=True)
-    for c in a.columns:
-        for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
-            xn, yn = _is_null(x), _is_null(y)
-            if xn or yn:
-                assert xn == yn, f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
-            elif isinstance(x, float) or isinstance(y, float):
-                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (
-                    f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
-                )
-            else:
-                assert x == y, f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"

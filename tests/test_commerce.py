@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_query
+from support import assert_same_rows, duck_query
 from tidewater.operators import catalog as cg
 from tidewater.operators import commerce as cm
 from tidewater.plans import commerce_jobs as cj

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_query
+from support import assert_same_rows, duck_query
 from tidewater.operators import dealflow as dfl
 from tidewater.operators import questions as qs
 from tidewater.plans import dealflow_jobs as dj

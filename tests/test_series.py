@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_query
+from support import assert_same_rows, duck_query
 from tidewater.operators import forecast as fc
 from tidewater.operators import series as sr
 from tidewater.plans import series_jobs as sj

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_query
+from support import assert_same_rows, duck_query
 from tidewater.operators import commerce as cm
 from tidewater.operators import telemetry as tm
 from tidewater.plans import stream_sql

@@ -10,7 +10,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_query
+from support import duck_query
 from tidewater.functions import telemetry as tf
 from tidewater.operators import telemetry as tm
 from tidewater.plans import telemetry_jobs as tj
