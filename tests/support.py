@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import numbers
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -64,22 +66,36 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _order_key(v):
+    if _is_null(v):
+        return (0, "")
+    if isinstance(v, numbers.Real) and not isinstance(v, (bool, np.bool_)):
+        return (1, round(float(v), 9))
+    return (2, str(v))
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str], rel: float = 1e-9,
                      abs_tol: float = 1e-9) -> None:
-    """Same columns, same keys, values equal (floats within tolerance)."""
+    """Same columns, same rows as a multiset (floats within tolerance).  Rows
+    are lined up by ``keys`` and then by every column, so repeated or null
+    keys still compare row by row."""
     actual, expected = _normalise(actual), _normalise(expected)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    a = actual.sort_values(keys).reset_index(drop=True)
-    e = expected.sort_values(keys).reset_index(drop=True)
-    for c in a.columns:
-        for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
+    order = [actual.columns.get_loc(k) for k in keys] + list(range(len(actual.columns)))
+
+    def rows(df: pd.DataFrame) -> list[tuple]:
+        return sorted(df.itertuples(index=False, name=None), key=lambda r: tuple(_order_key(r[i]) for i in order))
+
+    columns = list(actual.columns)
+    for i, (ra, re_) in enumerate(zip(rows(actual), rows(expected))):
+        for c, x, y in zip(columns, ra, re_):
             xn, yn = _is_null(x), _is_null(y)
             if xn or yn:
-                assert xn == yn, f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
+                assert xn == yn, f"column {c} row {i}: {x!r} vs {y!r}\n{dict(zip(columns, ra))}"
             elif isinstance(x, float) or isinstance(y, float):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (
-                    f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
+                    f"column {c} row {i}: {x!r} vs {y!r}\n{dict(zip(columns, ra))}"
                 )
             else:
-                assert x == y, f"column {c} row {i}: {x!r} vs {y!r}\n{a.iloc[i].to_dict()}"
+                assert x == y, f"column {c} row {i}: {x!r} vs {y!r}\n{dict(zip(columns, ra))}"

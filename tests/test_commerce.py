@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, duck_query
+from support import assert_same_rows, data_dir, duck_query
 from tidewater.operators import catalog as cg
 from tidewater.operators import commerce as cm
 from tidewater.plans import commerce_jobs as cj
@@ -43,13 +43,11 @@ def test_shop_job_matches_sql(spark, sf001, job, sql, keys):
     assert_same_rows(job(spark, sf001).toPandas(), duck_query(sf001, sql), keys)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_shop_jobs_on_odd_and_small_tables(spark, scale):
-    import os
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    for job, sql, keys in CASES[:6]:
-        assert_same_rows(job(spark, root).toPandas(), duck_query(root, sql), keys)
+@pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shop_jobs_on_odd_and_small_tables(spark, scale, job, sql, keys):
+    root = data_dir(scale)
+    assert_same_rows(job(spark, root).toPandas(), duck_query(root, sql), keys)
 
 
 def test_cart_totals_examples(spark):

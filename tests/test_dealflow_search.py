@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from support import assert_same_rows, duck_query
+from support import assert_same_rows, data_dir, duck_query
 from tidewater.operators import dealflow as dfl
 from tidewater.operators import questions as qs
 from tidewater.plans import dealflow_jobs as dj
@@ -21,14 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, scale, job, sql, keys):
-    import os
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    root = data_dir(scale)
     got = job(spark, root).toPandas()
     want = duck_query(root, sql)
-    assert_same_rows(got.fillna("~"), want.fillna("~"), keys, rel=1e-9, abs_tol=1e-12)
+    assert_same_rows(got, want, keys, rel=1e-9, abs_tol=1e-12)
 
 
 def test_roundtrip_is_bit_exact(spark, sf001):

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, duck_query
+from support import assert_same_rows, data_dir, duck_query
 from tidewater.operators import forecast as fc
 from tidewater.operators import series as sr
 from tidewater.plans import series_jobs as sj
@@ -33,9 +33,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_series_job_matches_sql(spark, sf001, job, sql, keys):
-    got = job(spark, sf001).toPandas()
-    want = duck_query(sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_series_job_matches_sql(spark, scale, job, sql, keys):
+    root = data_dir(scale)
+    got = job(spark, root).toPandas()
+    want = duck_query(root, sql)
     assert_same_rows(got, want, keys, rel=1e-7, abs_tol=1e-9)
 
 
