@@ -140,20 +140,67 @@ def allocate_sequentially(lines, stock):
     return out
 
 
-@pytest.mark.parametrize("chunk", [3, 2048])
-def test_stock_allocation_equals_sequential(spark, sf001, chunk):
+@pytest.fixture
+def many_partitions(spark):
+    """Sort into many partitions (no coalescing) so products span partitions."""
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("fan_in", [256, 2])
+def test_stock_allocation_equals_sequential(many_partitions, sf001, fan_in):
     from tidewater.sources.tables import read_table
 
+    spark = many_partitions
     orders = read_table(spark, sf001, "shop_orders")
     products = read_table(spark, sf001, "products")
-    lines = cm.order_items(orders).withColumnRenamed("createdAt", "createdAt")
-    got = cm.allocate_stock(lines, products, ["createdAt", "order_id", "position"], chunk=chunk)
+    lines = cm.order_items(orders)
+    got = cm.allocate_stock(lines, products, ["createdAt", "order_id", "position"], fan_in=fan_in)
     rows = {(r.order_id, r.position): (r.accepted, r.remaining_after) for r in got.collect()}
     want = allocate_sequentially(_rows(lines), {r.id: r.stock for r in products.collect()})
     assert rows == want
     assert min(v[1] for v in rows.values()) >= 0
 
 
+def test_hot_product_over_many_partitions(many_partitions):
+    import random
+
+    spark = many_partitions
+    rnd = random.Random(7)
+    t = dt.datetime(2025, 1, 1)
+    rows = [(f"o{i:05d}", 0, "hot" if i % 10 else f"p{i % 7}", rnd.choice([0, 1, 2, 3, 5, 8, 40, None]),
+             t + dt.timedelta(minutes=i)) for i in range(6000)]
+    lines = spark.createDataFrame(rows, "order_id string, position int, product string, quantity int, createdAt timestamp")
+    products = spark.createDataFrame([("hot", 9000), ("p0", 3), ("p3", None), ("p5", -2)], "id string, stock int")
+    got = cm.allocate_stock(lines, products, ["createdAt", "order_id", "position"], fan_in=2)
+    got_rows = {(r.order_id, r.position): (r.accepted, r.remaining_after) for r in got.collect()}
+    want = allocate_sequentially(
+        [dict(order_id=o, position=p, product=pr, quantity=q, createdAt=c) for o, p, pr, q, c in rows],
+        {"hot": 9000, "p0": 3, "p3": None, "p5": -2},
+    )
+    assert got_rows == want
+    assert sum(ok for ok, _ in got_rows.values()) > 100
+
+
+def test_stock_maps_compose():
+    import numpy as np
+
+    rnd = np.random.default_rng(3)
+    q1, q2 = rnd.integers(-1, 9, 50), rnd.integers(-1, 9, 70)
+    cap = 120
+    m1, t1 = cm._stock_map(q1, cap)
+    m2, t2 = cm._stock_map(q2, cap)
+    m, t = cm._then(m1, t1, m2, t2, cap)
+    whole, tw = cm._stock_map(np.concatenate([q1, q2]), cap)
+    s = np.arange(cap + 1)
+    assert (cm._at(m, t, s) == cm._at(whole, tw, s)).all()
+
+
 def test_allocation_example(spark):
     t = dt.datetime(2025, 1, 1)
     lines = spark.createDataFrame(

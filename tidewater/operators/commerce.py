@@ -484,99 +484,235 @@ def apply_toggles(products: DataFrame, toggles: DataFrame, sale_discount: int =
 
 # ---------------------------------------------------------------- stock allocation
 
-LEDGER_CHUNK = 2048
-
-
-def _chunk_maps(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (product, chunk) of ordered lines: where each possible starting
-    stock 0..cap ends after the chunk."""
-    cap = int(pdf["cap"].iloc[0])
-    state = np.arange(cap + 1, dtype=np.int64)
-    for q in pdf.sort_values("k")["quantity"].to_numpy():
-        if q is None or pd.isna(q) or q < 1:
+LEDGER_FAN_IN = 256
+LEDGER_BROADCAST_ROWS = 1_000_000
+_FOLD_LINES = 1 << 20
+
+_MAP_SCHEMA = "product string, idx long, cap long, total long, m array<long>"
+_LEDGER_OUT = "order_id string, position int, product string, quantity int, accepted boolean, remaining_after long"
+
+
+def _stock_map(quantities: np.ndarray, cap: int) -> tuple[np.ndarray, int]:
+    """Where each starting stock 0..cap ends after a run of lines.
+
+    Only lines with ``1 <= q <= cap`` can ever be accepted.  From a stock of
+    at least their total every one of them is accepted, so the table stops at
+    ``min(cap, total)`` and beyond it the map is ``s - total``."""
+    q = quantities[(quantities >= 1) & (quantities <= cap)]
+    total = int(q.sum())
+    state = np.arange(min(cap, total) + 1, dtype=np.int64)
+    for v in q.tolist():
+        state = np.where(state >= v, state - v, state)
+    return state, total
+
+
+def _at(m: np.ndarray, total: int, s: np.ndarray) -> np.ndarray:
+    """Evaluate a stock map (table ``m``, then ``s - total``) at stocks ``s``."""
+    s = np.asarray(s, dtype=np.int64)
+    return np.where(s < len(m), m[np.minimum(s, len(m) - 1)], s - total)
+
+
+def _then(m: np.ndarray, total: int, nxt: np.ndarray, nxt_total: int, cap: int) -> tuple[np.ndarray, int]:
+    """The map of one run of lines followed by another."""
+    n = min(cap + 1, max(len(m), total + len(nxt)))
+    return _at(nxt, nxt_total, _at(m, total, np.arange(n, dtype=np.int64))), total + nxt_total
+
+
+class _RunMap:
+    """Stock map of a run of lines fed in pieces; quantities are buffered and
+    folded into the map every ``_FOLD_LINES`` lines."""
+
+    def __init__(self, product: str, cap: int):
+        self.product, self.cap = product, cap
+        self.m, self.total = np.zeros(1, dtype=np.int64), 0
+        self.buf: list[np.ndarray] = []
+        self.n = 0
+
+    def add(self, q: np.ndarray) -> None:
+        self.buf.append(q)
+        self.n += len(q)
+        if self.n >= _FOLD_LINES:
+            self._fold()
+
+    def _fold(self) -> None:
+        if self.buf:
+            sub, sub_total = _stock_map(np.concatenate(self.buf), self.cap)
+            self.m, self.total = _then(self.m, self.total, sub, sub_total, self.cap)
+            self.buf, self.n = [], 0
+
+    def row(self, idx: int) -> tuple:
+        self._fold()
+        return (self.product, idx, self.cap, self.total, self.m.tolist())
+
+
+def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
+    """[begin, end) index ranges of equal consecutive keys."""
+    if len(keys) == 0:
+        return []
+    cut = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+    bounds = np.concatenate([[0], cut, [len(keys)]])
+    return list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+
+def _boundary_maps(batches):
+    """Stock maps of the first and the last product run of one sorted
+    partition: the only runs whose product may continue in a neighbour."""
+    first = last = None
+    pid = None
+    for pdf in batches:
+        if pdf.empty:
             continue
-        state = np.where(state >= q, state - int(q), state)
+        pid = int(pdf["_pid"].iloc[0])
+        products = pdf["product"].to_numpy()
+        q = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64)
+        caps = pdf["start"].to_numpy(dtype=np.int64)
+        for b, e in _runs(products):
+            if last is None or products[b] != last.product:
+                if last is not None and last is not first:
+                    last = None
+                last = _RunMap(products[b], int(caps[b]))
+                if first is None:
+                    first = last
+            last.add(q[b:e])
+    if first is None:
+        return
+    rows = [first.row(pid)] if last is first else [first.row(pid), last.row(pid)]
+    yield pd.DataFrame(rows, columns=["product", "idx", "cap", "total", "m"])
+
+
+def _compose_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Compose consecutive stock maps of one product (in ``idx`` order) into one."""
+    pdf = pdf.sort_values("idx")
+    cap = int(pdf["cap"].iloc[0])
+    m, total = np.zeros(1, dtype=np.int64), 0
+    for child, child_total in zip(pdf["m"], pdf["total"]):
+        m, total = _then(m, total, np.asarray(child, dtype=np.int64), int(child_total), cap)
     return pd.DataFrame(
-        {"product": [pdf["product"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])], "end_map": [state.tolist()]}
+        {"product": [pdf["product"].iloc[0]], "idx": [int(pdf["parent"].iloc[0])], "cap": [cap],
+         "total": [total], "m": [m.tolist()]}
     )
 
 
-def _chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Compose one product's chunk maps in order: the stock at each chunk start."""
-    pdf = pdf.sort_values("chunk")
-    r = int(pdf["start"].iloc[0])
+def _child_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Starting stock of each child map of one block, from the block's start."""
+    pdf = pdf.sort_values("idx")
+    r = int(pdf["block_start"].iloc[0])
     starts = []
-    for m in pdf["end_map"]:
+    for child, child_total in zip(pdf["m"], pdf["total"]):
         starts.append(r)
-        r = int(m[r])
-    return pd.DataFrame({"product": pdf["product"].to_numpy(), "chunk": pdf["chunk"].to_numpy(), "chunk_start": starts})
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one chunk from its known starting stock."""
-    pdf = pdf.sort_values("k")
-    r = int(pdf["chunk_start"].iloc[0])
-    accepted, after = [], []
-    for q in pdf["quantity"].to_numpy():
-        ok = q is not None and not pd.isna(q) and 1 <= q <= r
-        if ok:
-            r -= int(q)
-        accepted.append(bool(ok))
-        after.append(r)
-    return pd.DataFrame(
-        {"order_id": pdf["order_id"].to_numpy(), "position": pdf["position"].to_numpy(), "accepted": accepted,
-         "remaining_after": after}
-    )
+        r = int(_at(np.asarray(child, dtype=np.int64), int(child_total), np.array([r]))[0])
+    return pd.DataFrame({"product": pdf["product"].to_numpy(), "idx": pdf["idx"].to_numpy(), "start": starts})
+
+
+def _replay_partition(batches):
+    """Replay the product runs of one sorted partition in order, each from
+    its starting stock: the catalog stock, or the carried stock where the run
+    continues one from an earlier partition."""
+    current, r = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        q = pdf["quantity"].fillna(0).to_numpy(dtype=np.int64).tolist()
+        begin = np.where(pdf["carried"].isna(), pdf["start"], pdf["carried"]).astype(np.int64)
+        keys = pdf["_pid"].astype(str).to_numpy() + "/" + pdf["product"].to_numpy().astype(str)
+        accepted = np.zeros(len(q), dtype=bool)
+        after = np.zeros(len(q), dtype=np.int64)
+        for b, e in _runs(keys):
+            if keys[b] != current:
+                current, r = keys[b], int(begin[b])
+            for i in range(b, e):
+                if 1 <= q[i] <= r:
+                    r -= q[i]
+                    accepted[i] = True
+                after[i] = r
+        yield pd.DataFrame(
+            {"order_id": pdf["order_id"], "position": pdf["position"], "product": pdf["product"],
+             "quantity": pdf["quantity"], "accepted": accepted, "remaining_after": after}
+        )
 
 
-def allocate_stock(lines: DataFrame, products: DataFrame, order: Sequence[str], chunk: int = LEDGER_CHUNK) -> DataFrame:
+def allocate_stock(lines: DataFrame, products: DataFrame, order: Sequence[str],
+                   fan_in: int = LEDGER_FAN_IN) -> DataFrame:
     """Greedy in-order stock allocation per product.
 
     A line is accepted when ``1 <= quantity <= remaining`` and then takes its
     quantity; a rejected line leaves stock unchanged, so a later smaller line
-    may still succeed.  That rule is not a running sum, but it is a map from
-    "stock before" to "stock after" over the values 0..initial stock, and
-    such maps compose.  So each product's lines are numbered (distributed
-    sort), cut into chunks of ``chunk`` lines, each chunk's map is computed in
-    parallel, the maps are composed per product (one small row per chunk) to
-    find each chunk's starting stock, and the chunks are replayed in
-    parallel.  No task holds more than one chunk of lines.
+    may still succeed.  That rule is not a running sum, but the effect of a
+    run of lines is a map from "stock before" to "stock after" on 0..stock,
+    and such maps compose.
+
+    The lines are sorted by (product, order) once (range partitioned, so a
+    hot product spreads over many partitions) and checkpointed.  A product
+    run that lies inside one partition is replayed there from the catalog
+    stock.  Only the first and last run of each partition can continue in a
+    neighbour; their maps (at most two per partition) are composed in blocks
+    of ``fan_in`` partitions, level by level, to give each continuing run its
+    starting stock.  Then every partition is replayed in one streaming pass.
 
     ``lines`` needs order_id, position, product, quantity and the ``order``
     columns.  Returns order_id, position, product, quantity, accepted,
-    remaining_after.
+    remaining_after.  A product listed twice in the catalog counts with its
+    largest stock.
     """
-    stock = products.select(
-        F.col("id").alias("product"), F.greatest(F.coalesce(F.col("stock"), F.lit(0)), F.lit(0)).alias("start")
-    )
-    numbered = with_positions(lines.where(F.col("product").isNotNull()), ["product"], list(order), "k")
-    staged = numbered.join(stock, on="product", how="left").withColumn(
-        "start", F.coalesce(F.col("start"), F.lit(0)).cast("long")
-    ).withColumn("chunk", F.floor(F.col("k") / chunk).cast("long")).withColumn("cap", F.col("start"))
-    staged = staged.checkpoint(eager=True)
-    maps = staged.select("product", "chunk", "k", "quantity", "cap").groupBy("product", "chunk").applyInPandas(
-        _chunk_maps, "product string, chunk long, end_map array<long>"
-    )
-    firsts = staged.groupBy("product", "chunk").agg(F.first("start").alias("start"))
-    starts = maps.join(firsts, on=["product", "chunk"]).groupBy("product").applyInPandas(
-        _chunk_starts, "product string, chunk long, chunk_start long"
-    )
-    replayed = (
-        staged.join(starts, on=["product", "chunk"])
-        .select("product", "chunk", "k", "order_id", "position", "quantity", "chunk_start")
-        .groupBy("product", "chunk")
-        .applyInPandas(_replay, "order_id string, position int, accepted boolean, remaining_after long")
+    stock = products.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("product")).agg(
+        F.max(F.greatest(F.coalesce(F.col("stock"), F.lit(0)), F.lit(0))).cast("long").alias("start")
     )
+    columns = list(dict.fromkeys(["product", "order_id", "position", "quantity", *order]))
+    known = (
+        lines.where(F.col("product").isNotNull())
+        .select(*columns)
+        .join(stock, on="product", how="left")
+        .withColumn("start", F.coalesce(F.col("start"), F.lit(0).cast("long")))
+    )
+    ordered = (
+        known.orderBy("product", *order)
+        .withColumn("_pid", F.spark_partition_id().cast("long"))
+        .checkpoint(eager=True)
+    )
+    n_parts = ordered.rdd.getNumPartitions()
+
+    maps = ordered.select("product", "_pid", "quantity", "start").mapInPandas(_boundary_maps, _MAP_SCHEMA)
+    spanning = maps.groupBy("product").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("product")
+    level = maps.join(spanning, on="product", how="left_semi").checkpoint(eager=True)
+
+    levels = [level]
+    width = 1
+    while width < n_parts:
+        width *= fan_in
+        level = (
+            level.withColumn("parent", F.floor(F.col("idx") / fan_in).cast("long"))
+            .groupBy("product", "parent")
+            .applyInPandas(_compose_block, _MAP_SCHEMA)
+        )
+        levels.append(level)
+
+    starts = levels[-1].join(stock, on="product").select("product", "idx", "start")
+    for child in reversed(levels[:-1]):
+        starts = (
+            child.withColumn("parent", F.floor(F.col("idx") / fan_in).cast("long"))
+            .join(starts.select("product", F.col("idx").alias("parent"), F.col("start").alias("block_start")),
+                  on=["product", "parent"])
+            .groupBy("product", "parent")
+            .applyInPandas(_child_starts, "product string, idx long, start long")
+        )
+    carried = starts.select("product", F.col("idx").alias("_pid"), F.col("start").alias("carried")).checkpoint(
+        eager=True
+    )
+
+    # At most two carried rows per sorted partition, so the table is bounded
+    # by the partition count; beyond the limit it is joined by a shuffle.
+    base = ordered.select("_pid", *columns, "start")
+    if carried.count() <= LEDGER_BROADCAST_ROWS:
+        staged = base.join(F.broadcast(carried), on=["product", "_pid"], how="left")
+    else:
+        staged = base.join(carried, on=["product", "_pid"], how="left").repartitionByRange(n_parts, "_pid")
+    replayed = staged.sortWithinPartitions("_pid", "product", *order).mapInPandas(_replay_partition, _LEDGER_OUT)
+
     no_product = lines.where(F.col("product").isNull()).select(
         "order_id", "position", "product", "quantity", F.lit(False).alias("accepted"),
         F.lit(0).cast("long").alias("remaining_after"),
     )
-    return (
-        lines.where(F.col("product").isNotNull())
-        .select("order_id", "position", "product", "quantity")
-        .join(replayed, on=["order_id", "position"])
-        .unionByName(no_product)
-    )
+    return replayed.unionByName(no_product)
 
 
 def reconcile_carts(local: DataFrame, server: DataFrame) -> DataFrame:
