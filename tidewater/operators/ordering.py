@@ -73,31 +73,42 @@ def nearest_known(
     )
 
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], order: str, value: str | Column, bucket: str, out: str
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: str, values: dict[str, str | Column], bucket: str
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows at or before each row within
-    ``keys`` ordered by ``order`` (unique per key).  Sums run inside
-    (keys, bucket) windows; earlier buckets' totals come from a small table."""
+    """Add one column per ``values`` entry: the sum of that value over rows at
+    or before each row within ``keys`` ordered by ``order`` (unique per key).
+    All sums share one pass: they run inside (keys, bucket) windows, and the
+    totals of earlier buckets come from one small table joined once."""
     keys = list(keys)
-    v = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_v", v)
+    names = list(values)
+    tmp = {n: f"_v_{i}" for i, n in enumerate(names)}
+    staged = df.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(tmp[n]) for n, v in values.items()])
     local_w = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    totals = (
-        staged.groupBy(*keys, bucket)
-        .agg(F.sum("_v").alias("_tot"))
-        .withColumn("_carry", F.coalesce(F.sum("_tot").over(carry_w), F.lit(0)))
-        .select(*keys, bucket, "_carry")
+    totals = staged.groupBy(*keys, bucket).agg(*[F.sum(tmp[n]).alias(f"_t{tmp[n]}") for n in names]).select(
+        *keys, bucket, *[F.coalesce(F.sum(f"_t{tmp[n]}").over(carry_w), F.lit(0)).alias(f"_c{tmp[n]}") for n in names]
     )
-    return (
-        staged.withColumn("_local", F.sum("_v").over(local_w))
-        .join(totals, on=[*keys, bucket], how="left")
-        .withColumn(out, F.col("_local") + F.col("_carry"))
-        .drop("_v", "_local", "_carry")
+    local = staged.select(
+        *[c for c in staged.columns if c not in tmp.values()],
+        *[F.sum(tmp[n]).over(local_w).alias(f"_l{tmp[n]}") for n in names],
+    )
+    joined = local.join(totals, on=[*keys, bucket], how="left")
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_l{tmp[n]}") + F.col(f"_c{tmp[n]}")).alias(n) for n in names],
     )
 
 
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: str, value: str | Column, bucket: str, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows at or before each row within
+    ``keys`` ordered by ``order`` (unique per key).  Sums run inside
+    (keys, bucket) windows; earlier buckets' totals come from a small table."""
+    return running_sums(df, keys, order, {out: value}, bucket)
+
+
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pos: str = "pos") -> DataFrame:
     """Add ``pos``: the 0-based position of each row within ``keys`` in ``order``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import telemetry as tf
-from tidewater.operators.ordering import nearest_known, running_sum
+from tidewater.operators.ordering import nearest_known, running_sum, running_sums
 
 DEVICE = "device_id"
 # Frames per ordering bucket: bounds the rows any window task holds per device.
@@ -64,10 +64,13 @@ def counted_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     exactly when an earlier segment had more than 12 ticks.
     """
     f = decoded.withColumn("_b", F.floor(F.col("seq") / SEQ_BUCKET))
-    f = running_sum(f, [DEVICE], "seq", (F.col("kind") == "reset").cast("long"), "_b", "_session")
-    f = running_sum(f, [DEVICE], "seq", (F.col("kind") == "power_loss").cast("long"), "_b", "_plc")
-    ticks = f.where(F.col("kind") == "tick")
-    ticks = running_sum(ticks, [DEVICE], "seq", F.lit(1), "_b", "_tc")
+    counters = {
+        "_session": (F.col("kind") == "reset").cast("long"),
+        "_plc": (F.col("kind") == "power_loss").cast("long"),
+        "_tc": (F.col("kind") == "tick").cast("long"),
+    }
+    # Materialised once: the segment table and the join back both read it.
+    ticks = running_sums(f, [DEVICE], "seq", counters, "_b").where(F.col("kind") == "tick").checkpoint(eager=True)
 
     seg_keys = [DEVICE, "_session", "_plc"]
     session_w = Window.partitionBy(DEVICE, "_session").orderBy("_plc")
@@ -106,6 +109,11 @@ def maturity_curves(decoded: DataFrame, a: float = tf.DEFAULT_A, b: float = tf.D
     and strength follows the log curve.  A trailing partial block emits
     nothing.  Columns: device_id, session, hour, avg_temp, maturity, strength."""
     ticks, _ = counted_ticks(decoded)
+    return curves_from_ticks(ticks, a, b)
+
+
+def curves_from_ticks(ticks: DataFrame, a: float = tf.DEFAULT_A, b: float = tf.DEFAULT_B) -> DataFrame:
+    """:func:`maturity_curves` from the counted ticks of :func:`counted_ticks`."""
     blocks = (
         ticks.groupBy(DEVICE, "session", (F.floor((F.col("c") - 1) / BLOCK_TICKS) + 1).alias("hour"))
         .agg(F.avg("temp_used").alias("avg_temp"), F.count(F.lit(1)).alias("_n"))
@@ -127,6 +135,11 @@ def maturity_curves(decoded: DataFrame, a: float = tf.DEFAULT_A, b: float = tf.D
 def curve_report(decoded: DataFrame) -> DataFrame:
     """Per device: ticks discarded by holds and failed reads replaced."""
     ticks, segments = counted_ticks(decoded)
+    return report_from_ticks(decoded, ticks, segments)
+
+
+def report_from_ticks(decoded: DataFrame, ticks: DataFrame, segments: DataFrame) -> DataFrame:
+    """:func:`curve_report` from the output of :func:`counted_ticks`."""
     held = segments.groupBy(DEVICE).agg(F.sum("_held").alias("held_ticks"))
     replaced = ticks.groupBy(DEVICE).agg(F.count_if(F.col("temp_c").isNull()).alias("replaced_reads"))
     devices = decoded.select(DEVICE).distinct()

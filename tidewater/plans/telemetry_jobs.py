@@ -34,9 +34,10 @@ def fleet_maturity_curves(spark: SparkSession, root: str) -> DataFrame:
     ticks discarded by holds and failed reads replaced.
     """
     decoded = decoded_frames(spark, root).checkpoint(eager=True)
-    out = tm.maturity_curves(decoded).repartitionByRange("device_id", "session", "hour")
+    ticks, segments = tm.counted_ticks(decoded)
+    out = tm.curves_from_ticks(ticks).repartitionByRange("device_id", "session", "hour")
     written = write_table(out, table_path(spark, "maturity_curves"), partition_by=["device_id"])
-    write_table(tm.curve_report(decoded), table_path(spark, "maturity_curve_report"))
+    write_table(tm.report_from_ticks(decoded, ticks, segments), table_path(spark, "maturity_curve_report"))
     return written.select("device_id", "session", "hour", "avg_temp", "maturity", "strength")
 
 
