@@ -27,6 +27,42 @@ SECTOR_FOCUS = {
     "Timber, Large ARR, Carbon Removal": "Timber/ARR",
 }
 
+# Project types as typed in the developer sheet and the canonical type each
+# becomes; any other type is kept as it is.
+PROJECT_TYPES = {
+    "ARR": "Afforestation/Reforestation",
+    "AWD (rice)": "Alternative Wetting&Drying",
+    "Methane Leak Repair": "Methane Reduction",
+    "Biochar pilot": "Biochar",
+    "Mangrove Restoration": "Blue Carbon",
+    "Afforestation / ARR": "Afforestation/Reforestation",
+    "ARR + Timber": "Afforestation/Reforestation",
+    "ARR (smallholder)": "Afforestation/Reforestation",
+    "Afforestation / Agroforestry": "Agroforestry",
+    "Urban Afforestation": "Urban Forestry",
+}
+
+# Project country and the region it belongs to; any other country has no region.
+COUNTRY_REGIONS = {
+    "Brazil": "Latin America",
+    "Peru": "Latin America",
+    "Colombia": "Latin America",
+    "Philippines": "Asia",
+    "Vietnam": "Asia",
+    "India": "Asia",
+    "Indonesia": "Asia",
+    "Nepal": "Asia",
+    "Kazakhstan": "Asia",
+    "Mongolia": "Asia",
+    "Senegal": "Africa",
+}
+
+DEVELOPER_COLUMNS = [
+    "DeveloperID", "ProjectID", "DeveloperName", "AlternateNames", "Country", "ProjectType", "Status", "Hectares",
+    "EstimatedAnnualCredits", "LandTenure", "FPICStatus", "PrimaryContactName", "PrimaryContactEmail",
+    "LastContactSnippet", "DocumentsNotes",
+]
+
 INVESTOR_COLUMNS = [
     "InvestorID", "FundName", "RegionFocus", "TicketSizeCurrency", "TicketSizeMin", "TicketSizeMax", "SectorFocus",
     "PreferredStructures", "Restrictions", "PrimaryContactName", "PrimaryContactEmail", "InvestmentMandateText",
@@ -75,6 +111,24 @@ def clean_investors(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def clean_developers(raw: DataFrame) -> DataFrame:
+    """Cleaned developer sheet: tidy text, project types mapped to canonical
+    types (others kept), hectares and credits as numbers with thousands commas
+    removed, a ``Region`` from the country (unknown countries get NULL),
+    identical rows kept once.  Status is left as cleaned: a missing status is
+    already '' and needs no default."""
+    tidy = tidy_sheet(raw, DEVELOPER_COLUMNS)
+    out = []
+    for c in DEVELOPER_COLUMNS:
+        if c == "ProjectType":
+            out.append(F.coalesce(recode(F.col(c), PROJECT_TYPES), F.col(c)).alias(c))
+        elif c in ("Hectares", "EstimatedAnnualCredits"):
+            out.append(parse_number(F.col(c), strip_commas=True).alias(c))
+        else:
+            out.append(F.col(c))
+    return tidy.select(*out, recode(F.col("Country"), COUNTRY_REGIONS).alias("Region")).distinct()
+
+
 def _substrings(col: str, max_len: int | None = None) -> Column:
     """Every non-empty substring of a string column, as an array."""
     n = F.length(F.col(col))
