@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import data_dir
 from tidewater.operators import dealflow as dfl
@@ -281,3 +282,42 @@ def test_value_counts_and_kpis(spark, sf001):
     assert kpi.n_projects == len(devs) and kpi.n_investors == len(invs)
     assert kpi.global_investors == sum(1 for i in invs if i["RegionFocus"] == "Global")
     assert math.isclose(kpi.total_hectares, sum(p["Hectares"] for p in devs if p["Hectares"] is not None))
+
+
+def test_routed_answers_join_the_answering_jobs(spark, sf001):
+    from tidewater.operators import answers as an
+    from tidewater.operators import questions as qs
+
+    projects, investors = dj.clean_developers(spark, sf001), dj.clean_investors(spark, sf001)
+    meetings = mn.distinct_meetings(read_table(spark, sf001, "meeting_transcripts"))
+    emails = mn.distinct_emails(read_table(spark, sf001, "mail_messages"))
+    pid = "P0000004"
+    briefs = {r.InvestorID: r for r in dj.latest_meeting_briefs(spark, sf001).collect()}
+    inv = sorted(briefs)[0]
+    # Questions made up for the test, one per routing rule.
+    asked = spark.createDataFrame(
+        [
+            (1, 0, "user", "Which developers have ARR projects in Latin America?"),
+            (2, 0, "user", f"Which investors match the sector and ticket size of project {pid}?"),
+            (3, 0, "user", f"Summarize all communication related to project {pid}"),
+            (4, 0, "user", f"What were the action items from the last meeting with investor {inv}?"),
+            (5, 0, "user", "Any methane work in Asia?"),
+        ],
+        "conv_id long, turn long, role string, text string",
+    )
+    got = an.routed_answers(qs.classify(asked), projects, investors, emails, meetings).collect()
+    by_conv = {}
+    for r in got:
+        by_conv.setdefault(r.conv_id, []).append(r)
+    devs, invs = _sheets(spark, sf001)
+    arr_latam = sorted(p["ProjectID"] for p in devs if p["Region"] == "Latin America"
+                       and ("Afforestation/Reforestation" in (p["ProjectType"] or "")
+                            or "arr" in (p["ProjectType"] or "").lower()))
+    assert sorted(r.answer_id for r in by_conv.get(1, [])) == arr_latam
+    ranked = [r.InvestorID for r in mt.rank_investors(projects, investors).where(F.col("ProjectID") == pid)
+              .orderBy("rank").collect()]
+    assert [r.answer_id for r in sorted(by_conv.get(2, []), key=lambda r: r.rank)] == ranked
+    assert [r.answer_id for r in by_conv[3]] == [pid]
+    assert [r.answer_id for r in by_conv[4]] == [briefs[inv].TranscriptID]
+    methane = sorted(p["ProjectID"] for p in devs if p["Region"] == "Asia" and p["ProjectType"] == "Methane Reduction")
+    assert sorted(r.answer_id for r in by_conv.get(5, [])) == methane

@@ -10,6 +10,7 @@ from tidewater.operators import dealflow as dfl
 from tidewater.operators import questions as qs
 from tidewater.plans import dealflow_jobs as dj
 from tidewater.plans import dealflow_sql as q
+from tidewater.operators import search as sj_search
 from tidewater.plans import search_jobs as sj
 
 CASES = [
@@ -76,3 +77,35 @@ def test_mention_resolution_rules(spark):
         "nobody": (None, "unresolved"),
         "saltire": ("I00003", "alias"),
     }
+
+
+def test_top_k_matches_equals_numpy(spark):
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    q = rnd.normal(size=(30, 6))
+    c = rnd.normal(size=(70, 6))
+    c[5] = 0.0
+    qdf = spark.createDataFrame([(i, 0, [float(x) for x in v]) for i, v in enumerate(q)], "vec_id long, label int, embedding array<double>")
+    cdf = spark.createDataFrame([(100 + i, 0, [float(x) for x in v]) for i, v in enumerate(c)],
+                                "vec_id long, label int, embedding array<double>")
+    got = {}
+    for r in sj_search.top_k_matches(qdf, cdf, 4, block_rows=16).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    keep = [i for i in range(len(c)) if np.linalg.norm(c[i]) > 0]
+    for i, v in enumerate(q):
+        scores = [(-(v @ c[j]) / (np.linalg.norm(v) * np.linalg.norm(c[j])), 100 + j) for j in keep]
+        best = sorted(scores)[:4]
+        assert [x[1] for x in sorted(got[i])] == [b for _, b in best]
+        assert all(abs(s + b[0]) < 1e-9 for (_, _, s), b in zip(sorted(got[i]), best))
+
+
+def test_embedding_is_unit_and_lexical(spark):
+    from tidewater.operators import corpus as cp
+
+    df = spark.createDataFrame([(1, "Blue carbon, mangroves"), (2, "blue CARBON mangroves"), (3, "   "), (4, None)],
+                               "k long, t string")
+    rows = {r.k: r.embedding for r in cp.embed_text(df, "k", "t").collect()}
+    assert set(rows) == {1, 2}
+    assert abs(sum(x * x for x in rows[1]) - 1.0) < 1e-12
+    assert rows[1] == rows[2]

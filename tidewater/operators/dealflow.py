@@ -129,6 +129,29 @@ def clean_developers(raw: DataFrame) -> DataFrame:
     return tidy.select(*out, recode(F.col("Country"), COUNTRY_REGIONS).alias("Region")).distinct()
 
 
+# Request words that make a project-type filter mean afforestation/reforestation.
+ARR_WORDS = ["arr", "afforestation", "reforestation"]
+
+
+def filter_projects(projects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Projects answering each request ``(request_id, region, project_type,
+    exact)``: the region must be equal; with ``exact`` the type must be equal;
+    a type request naming ARR, afforestation or reforestation matches
+    'Afforestation/Reforestation' or any type containing 'arr' in any case;
+    any other type request is a case-insensitive regex on the type.  An
+    equi-join on region, then the type test."""
+    joined = requests.join(projects.withColumnRenamed("Region", "region"), on="region")
+    want = F.lower(F.col("project_type"))
+    arr = F.exists(F.array(*[F.lit(w) for w in ARR_WORDS]), lambda w: want.contains(w))
+    fuzzy = F.when(
+        arr,
+        F.col("ProjectType").contains("Afforestation/Reforestation") | F.lower("ProjectType").contains("arr"),
+    ).otherwise(F.regexp(F.col("ProjectType"), F.concat(F.lit("(?i)"), F.col("project_type"))))
+    ok = F.when(F.col("exact"), F.col("ProjectType") == F.col("project_type")).otherwise(
+        F.col("project_type").isNull() | fuzzy)
+    return joined.where(F.coalesce(ok, F.lit(False))).drop("region", "project_type", "exact")
+
+
 def _substrings(col: str, max_len: int | None = None) -> Column:
     """Every non-empty substring of a string column, as an array."""
     n = F.length(F.col(col))

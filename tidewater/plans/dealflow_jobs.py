@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import answers as an
+from tidewater.operators import corpus as cp
 from tidewater.operators import dealflow as dfl
 from tidewater.operators import matching as mt
 from tidewater.operators import mentions as mn
 from tidewater.operators import questions as qs
+from tidewater.operators import search as se
+from tidewater.operators.ordering import with_positions
 from tidewater.session import table_path
 from tidewater.sources.sinks import write_table
 from tidewater.sources.tables import read_table
@@ -126,3 +130,50 @@ def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
         joined = joined.join(part.select("*", one), on="_one")
     return joined.select("n_projects", "n_investors", "n_emails", "n_meetings", "total_hectares", "total_credits",
                          "mean_min_ticket", "global_investors")
+
+
+def search_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Every project, investor, mail, meeting and match as a 'Label: value'
+    document with its lexical embedding; written partitioned by source."""
+    projects, investors = clean_developers(spark, root), clean_investors(spark, root)
+    emails = mn.distinct_emails(read_table(spark, root, "mail_messages")).checkpoint(eager=True)
+    meetings = mn.distinct_meetings(read_table(spark, root, "meeting_transcripts")).checkpoint(eager=True)
+    entities = mn.meeting_entities(meetings, projects, investors)
+    refs = mn.email_references(emails, projects)
+    docs = cp.build_corpus(projects, investors, emails, refs, meetings, entities, mt.match_pairs(projects, investors))
+    docs = docs.checkpoint(eager=True)
+    out = docs.join(cp.embed_text(docs, "doc_key", "text"), on="doc_key")
+    return write_table(out, table_path(spark, "search_corpus"), partition_by=["source"])
+
+
+def _questions(spark: SparkSession, root: str) -> DataFrame:
+    users = read_table(spark, root, "conversations").where(F.col("role") == "user")
+    return qs.classify(users).checkpoint(eager=True)
+
+
+def answer_open_questions(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Questions no rule routes, answered by the ``k`` corpus documents most
+    similar to them: conv_id, turn, rank, source, id, score."""
+    questions = _questions(spark, root).where(F.col("intent") == 7)
+    keyed = with_positions(questions.select("conv_id", "turn", "text"), [], ["conv_id", "turn"], "q_key")
+    keyed = keyed.checkpoint(eager=True)
+    query_vecs = cp.embed_text(keyed, "q_key", "text").select(
+        F.col("q_key").alias("vec_id"), F.lit(0).alias("label"), "embedding")
+    corpus = search_corpus(spark, root)
+    doc_vecs = corpus.select(F.col("doc_key").alias("vec_id"), F.lit(0).alias("label"), "embedding")
+    hits = se.top_k_matches(query_vecs, doc_vecs, k)
+    return (
+        hits.join(keyed.select(F.col("q_key").alias("query_id"), "conv_id", "turn"), on="query_id")
+        .join(corpus.select(F.col("doc_key").alias("vec_id"), "source", "id"), on="vec_id")
+        .select("conv_id", "turn", "rank", "source", "id", "score")
+    )
+
+
+def answer_routed_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Questions routed by rules 1-6, joined to the job that answers them
+    (see :func:`tidewater.operators.answers.routed_answers`)."""
+    questions = _questions(spark, root).where(F.col("intent") <= 6)
+    projects, investors = clean_developers(spark, root), clean_investors(spark, root)
+    meetings = mn.distinct_meetings(read_table(spark, root, "meeting_transcripts")).checkpoint(eager=True)
+    emails = mn.distinct_emails(read_table(spark, root, "mail_messages"))
+    return an.routed_answers(questions, projects, investors, emails, meetings)
