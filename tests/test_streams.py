@@ -94,3 +94,19 @@ def test_ledger_stream_with_restart_equals_batch(spark, sf001):
     want = cm.allocate_stock(cm.order_items(orders), products, ["createdAt", "order_id", "position"])
     assert_same_rows(got.toPandas(), want.toPandas(), ["order_id", "position"])
     assert got.where(F.col("remaining_after") < 0).count() == 0
+
+
+def test_health_stream_with_restart_equals_batch(spark, sf001):
+    frames = read_table(spark, sf001, "sensor_frames")
+    work = tempfile.mkdtemp(prefix="stream-")
+    _split(frames, "seq", 4, work, "sensor_frames")
+    home = os.path.join(work, "home")
+    for p in (1, 2):
+        _publish(work, "sensor_frames", p)
+    telemetry.run_health_stream(spark, table_stream(spark, work, "sensor_frames", max_files=1), home)
+    for p in (3, 4):
+        _publish(work, "sensor_frames", p)
+    got = telemetry.run_health_stream(spark, table_stream(spark, work, "sensor_frames", max_files=1), home)
+    want = tm.health_transitions(tm.decode_frames(frames))
+    assert got.count() > 0
+    assert_same_rows(got.toPandas(), want.toPandas(), ["device_id", "component", "seq"])

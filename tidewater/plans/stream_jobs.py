@@ -35,3 +35,9 @@ def inventory_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
     orders = table_stream(spark, root, "shop_orders")
     products = read_table(spark, root, "products")
     return shop.run_inventory_ledger(spark, orders, products, stream_home(spark, "ledger", input_tag(root)))
+
+
+def health_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live sensor and flash disconnect/reconnect alerts from the frame stream."""
+    frames = table_stream(spark, root, "sensor_frames")
+    return telemetry.run_health_stream(spark, frames, stream_home(spark, "health", input_tag(root)))

@@ -253,3 +253,77 @@ def run_hourly_stream(spark: SparkSession, frames: DataFrame, home: str, allowan
 
 def maturity_home(spark: SparkSession, tag: str) -> str:
     return stream_home(spark, "maturity", tag)
+
+
+HEALTH_STATE = T.StructType(
+    [
+        T.StructField("sensor_ok", T.BooleanType()),
+        T.StructField("flash_ok", T.BooleanType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("ignored", T.LongType()),
+    ]
+)
+HEALTH_EVENTS = T.StructType(
+    [
+        T.StructField("device_id", T.StringType()),
+        T.StructField("component", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("event", T.StringType()),
+    ]
+)
+
+
+def _health_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one device's new frames in seq order; frames at or below the last
+    applied seq were already applied and only counted."""
+    sensor, flash, last, ignored = state.get if state.exists else (True, None, -1, 0)
+    frames = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "received_at"])
+    frames = frames.drop_duplicates("seq", keep="first")
+    stale = frames["seq"] <= last
+    ignored += int(stale.sum())
+    events = []
+    for seq, ts, kind, ok, flash_ok in zip(frames["seq"][~stale], frames["ts"][~stale], frames["kind"][~stale],
+                                           frames["ok"][~stale], frames["flash_ok"][~stale]):
+        if kind == "tick" and ok is not None and not pd.isna(ok):
+            if bool(ok) != sensor:
+                sensor = bool(ok)
+                events.append(("sensor", int(seq), ts, "reconnected" if sensor else "disconnected"))
+        if flash_ok is not None and not pd.isna(flash_ok):
+            if flash is not None and bool(flash_ok) != flash:
+                events.append(("flash", int(seq), ts, "reconnected" if flash_ok else "disconnected"))
+            flash = bool(flash_ok)
+        last = int(seq)
+    state.update((sensor, flash, last, ignored))
+    yield pd.DataFrame(
+        {
+            "device_id": [key[0]] * len(events),
+            "component": [e[0] for e in events],
+            "seq": [e[1] for e in events],
+            "ts": [e[2] for e in events],
+            "event": [e[3] for e in events],
+        }
+    )
+
+
+def run_health_stream(spark: SparkSession, frames: DataFrame, home: str) -> DataFrame:
+    """Sensor and flash disconnect/reconnect alerts from the frame stream.
+
+    Per device the state holds the current health of both components and
+    the last applied seq (a repeated frame keeps its first arrival), so a
+    component alerts only when its health changes, across batches and
+    restarts.  Alerts go to a folder per micro-batch."""
+    alerts = (
+        frames.select("device_id", "seq", "ts", "kind", "ok", "flash_ok", "received_at")
+        .groupBy("device_id")
+        .applyInPandasWithState(_health_device, HEALTH_EVENTS, HEALTH_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+    out_dir = f"{home}/alerts"
+    q = (
+        alerts.writeStream.foreachBatch(lambda b, i: append_batch(b, i, out_dir))
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return read_appended(spark, out_dir, HEALTH_EVENTS)
