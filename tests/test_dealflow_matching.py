@@ -16,6 +16,7 @@ from tidewater.operators import dealflow as dfl
 from tidewater.operators import matching as mt
 from tidewater.operators import mentions as mn
 from tidewater.plans import dealflow_jobs as dj
+from tidewater.sources.sheets import read_sheet_csv
 from tidewater.sources.tables import read_table
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -321,3 +322,42 @@ def test_routed_answers_join_the_answering_jobs(spark, sf001):
     assert [r.answer_id for r in by_conv[4]] == [briefs[inv].TranscriptID]
     methane = sorted(p["ProjectID"] for p in devs if p["Region"] == "Asia" and p["ProjectType"] == "Methane Reduction")
     assert sorted(r.answer_id for r in by_conv.get(5, [])) == methane
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_developer_sheet_export_round_trip(spark, scale):
+    root = data_dir(scale)
+    got = sorted((tuple(r) for r in dj.developer_sheet_csv_roundtrip(spark, root).collect()), key=str)
+    missing = {"", "NA", "N/A"}
+    want = []
+    for r in read_table(spark, root, "dev_projects").collect():
+        row = tuple(None if v is None or v.strip() in missing else v for v in r)
+        if any(v is not None for v in row):
+            want.append(row)
+    assert got == sorted(want, key=str)
+
+
+def test_sheet_reader_on_an_export_file(spark, tmp_path):
+    # A made-up export: title line, header, blank first column, quoted commas and quotes.
+    text = (
+        "Project developers export 2024\n"
+        ',"DeveloperID","ProjectID","Hectares"\n'
+        ',"D1","P1","1,200"\n'
+        ',"D2","P2","NA"\n'
+        ',"D3","P3 ""north""",N/A\n'
+        ",,,\n"
+    )
+    f = tmp_path / "sheet.csv"
+    f.write_text(text)
+    got = [tuple(r) for r in read_sheet_csv(spark, str(f), ["DeveloperID", "ProjectID", "Hectares"]).collect()]
+    assert sorted(got, key=str) == [("D1", "P1", "1,200"), ("D2", "P2", None), ("D3", 'P3 "north"', None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_meeting_entities_csv_round_trip(spark, scale):
+    root = data_dir(scale)
+    back = {r.TranscriptID: (list(r.projects), list(r.investors), list(r.actions))
+            for r in dj.meeting_entities_csv_roundtrip(spark, root).collect()}
+    want = {r.TranscriptID: (list(r.projects), list(r.investors), list(r.actions))
+            for r in dj.meeting_entities(spark, root).collect()}
+    assert back == want

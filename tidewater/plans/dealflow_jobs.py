@@ -15,6 +15,7 @@ from tidewater.operators import questions as qs
 from tidewater.operators import search as se
 from tidewater.operators.ordering import with_positions
 from tidewater.session import table_path
+from tidewater.sources import sheets as sh
 from tidewater.sources.sinks import write_table
 from tidewater.sources.tables import read_table
 
@@ -177,3 +178,19 @@ def answer_routed_questions(spark: SparkSession, root: str) -> DataFrame:
     meetings = mn.distinct_meetings(read_table(spark, root, "meeting_transcripts")).checkpoint(eager=True)
     emails = mn.distinct_emails(read_table(spark, root, "mail_messages"))
     return an.routed_answers(questions, projects, investors, emails, meetings)
+
+
+def developer_sheet_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw developer sheet as a spreadsheet export and read it back
+    with the sheet reader (empty, 'NA' and 'N/A' cells come back missing)."""
+    path = table_path(spark, "developer_sheet_export")
+    sh.write_sheet_csv(read_table(spark, root, "dev_projects"), path)
+    return sh.read_sheet_csv(spark, path, dfl.DEVELOPER_COLUMNS)
+
+
+def meeting_entities_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the meeting entities table as CSV (lists as JSON text) and read it back."""
+    path = table_path(spark, "meeting_entities_csv")
+    entities = meeting_entities(spark, root)
+    sh.write_csv_nested(entities, path)
+    return sh.read_csv_nested(spark, path, entities.schema)
