@@ -107,6 +107,8 @@ def test_rank_investors_equal_scoring_every_pair(spark, scale):
     devs, invs = _sheets(spark, root)
     first = {}
     for p in devs:
+        if not p["ProjectID"]:
+            continue
         key = tuple((v is not None, v) for k, v in p.items() if k != "ProjectID")
         if p["ProjectID"] not in first or key < first[p["ProjectID"]][0]:
             first[p["ProjectID"]] = (key, p)
