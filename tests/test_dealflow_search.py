@@ -16,6 +16,11 @@ from tidewater.plans import search_jobs as sj
 CASES = [
     (dj.clean_investor_sheet, q.CLEAN_INVESTOR_SHEET_SQL, list(dfl.INVESTOR_COLUMNS)),
     (dj.classify_questions, q.CLASSIFY_QUESTIONS_SQL, ["conv_id", "turn"]),
+    (dj.clean_developer_sheet, q.CLEAN_DEVELOPER_SHEET_SQL, list(dfl.DEVELOPER_COLUMNS)),
+    (dj.match_pairs, q.MATCH_PAIRS_SQL, ["ProjectID", "InvestorID"]),
+    (dj.email_project_references, q.EMAIL_PROJECT_REFERENCES_SQL, ["EmailID", "ProjectID"]),
+    (dj.sheet_value_counts, q.SHEET_VALUE_COUNTS_SQL, ["dimension", "value"]),
+    (dj.portfolio_kpis, q.PORTFOLIO_KPIS_SQL, ["n_projects"]),
     (sj.vector_search, q.VECTOR_SEARCH_SQL, ["query_id", "rank"]),
     (sj.vector_search_label_filter, q.VECTOR_SEARCH_LABEL_FILTER_SQL, ["query_id", "mode", "rank"]),
 ]

@@ -110,3 +110,98 @@ SELECT * FROM pre WHERE rank <= 5
 """
 
 VECTOR_TABLE_ROUNDTRIP_SQL = "SELECT vec_id, embedding, label FROM embeddings"
+
+_DEV_COLS = ["DeveloperID", "ProjectID", "DeveloperName", "AlternateNames", "Country", "ProjectType", "Status",
+             "Hectares", "EstimatedAnnualCredits", "LandTenure", "FPICStatus", "PrimaryContactName",
+             "PrimaryContactEmail", "LastContactSnippet", "DocumentsNotes"]
+
+_TYPES = """(VALUES
+  ('ARR', 'Afforestation/Reforestation'), ('AWD (rice)', 'Alternative Wetting&Drying'),
+  ('Methane Leak Repair', 'Methane Reduction'), ('Biochar pilot', 'Biochar'), ('Mangrove Restoration', 'Blue Carbon'),
+  ('Afforestation / ARR', 'Afforestation/Reforestation'), ('ARR + Timber', 'Afforestation/Reforestation'),
+  ('ARR (smallholder)', 'Afforestation/Reforestation'), ('Afforestation / Agroforestry', 'Agroforestry'),
+  ('Urban Afforestation', 'Urban Forestry')) AS t(k, v)"""
+
+_REGIONS = """(VALUES
+  ('Brazil', 'Latin America'), ('Peru', 'Latin America'), ('Colombia', 'Latin America'), ('Philippines', 'Asia'),
+  ('Vietnam', 'Asia'), ('India', 'Asia'), ('Indonesia', 'Asia'), ('Nepal', 'Asia'), ('Kazakhstan', 'Asia'),
+  ('Mongolia', 'Asia'), ('Senegal', 'Africa')) AS r(k, v)"""
+
+_DEV_OUT = ", ".join(
+    "coalesce(t.v, k.ProjectType) AS ProjectType" if c == "ProjectType"
+    else f"{_num(f'replace(k.{c}, {chr(39)},{chr(39)}, {chr(39)}{chr(39)})')} AS {c}" if c in ("Hectares", "EstimatedAnnualCredits")
+    else f"k.{c} AS {c}"
+    for c in _DEV_COLS
+)
+
+CLEAN_DEVELOPER_SHEET_SQL = f"""
+WITH c AS (SELECT {", ".join(f"{_clean(c)} AS {c}" for c in _DEV_COLS)} FROM dev_projects),
+k AS (SELECT * FROM c WHERE NOT ({" AND ".join(f"{c} = ''" for c in _DEV_COLS)}))
+SELECT DISTINCT {_DEV_OUT}, r.v AS Region
+FROM k LEFT JOIN {_TYPES} ON t.k = k.ProjectType LEFT JOIN {_REGIONS} ON r.k = k.Country
+"""
+
+MATCH_PAIRS_SQL = f"""
+WITH d AS ({CLEAN_DEVELOPER_SHEET_SQL}),
+i AS ({CLEAN_INVESTOR_SHEET_SQL}),
+s AS (
+  SELECT d.ProjectID, d.DeveloperName AS ProjectName, i.InvestorID, i.FundName AS InvestorName, d.Region,
+         d.ProjectType,
+         (i.RegionFocus = 'Global' OR (d.Region IS NOT NULL AND contains(i.RegionFocus, d.Region))) AS reg,
+         coalesce(i.SectorFocus IS NOT NULL AND
+                  len(list_filter(string_split(d.ProjectType, ' '), lambda x: x <> '' AND contains(i.SectorFocus, x))) > 0,
+                  false) AS sec,
+         coalesce(i.TicketSizeMin <= d.Hectares * 1000 AND
+                  d.Hectares * 1000 <= CASE WHEN i.TicketSizeMax = 0 THEN 'inf'::DOUBLE ELSE i.TicketSizeMax END,
+                  false) AS tic
+  FROM d CROSS JOIN i
+),
+v AS (
+  SELECT *, (CASE WHEN coalesce(reg, false) THEN 30 ELSE 0 END) + (CASE WHEN sec THEN 40 ELSE 0 END)
+            + (CASE WHEN tic THEN 30 ELSE 0 END) AS score
+  FROM s
+)
+SELECT ProjectID, ProjectName, InvestorID, InvestorName, score / 100.0::DOUBLE AS MatchScore,
+       concat_ws('; ', CASE WHEN coalesce(reg, false) THEN 'Region alignment: ' || coalesce(Region, '') END,
+                 CASE WHEN sec THEN 'Sector alignment: ' || ProjectType END) AS MatchReasons
+FROM v WHERE score > 30
+"""
+
+_MAIL_TEXT = ["From", "To", "Cc", "Subject", "Body"]
+
+EMAIL_PROJECT_REFERENCES_SQL = f"""
+WITH m AS (
+  SELECT *, row_number() OVER (PARTITION BY EmailID ORDER BY Date NULLS FIRST, "From" NULLS FIRST,
+         "To" NULLS FIRST, Cc NULLS FIRST, Subject NULLS FIRST, Body NULLS FIRST) AS rn
+  FROM mail_messages WHERE EmailID IS NOT NULL
+),
+e AS (SELECT EmailID, {_clean('Body')} AS Body FROM m WHERE rn = 1),
+p AS (SELECT DISTINCT ProjectID FROM ({CLEAN_DEVELOPER_SHEET_SQL}) WHERE length(ProjectID) > 0)
+SELECT DISTINCT e.EmailID, p.ProjectID FROM e CROSS JOIN p WHERE contains(e.Body, p.ProjectID)
+"""
+
+SHEET_VALUE_COUNTS_SQL = f"""
+WITH d AS ({CLEAN_DEVELOPER_SHEET_SQL}),
+i AS ({CLEAN_INVESTOR_SHEET_SQL}),
+m AS ({MATCH_PAIRS_SQL}),
+v AS (
+  SELECT 'Region' AS dimension, Region AS value FROM d
+  UNION ALL SELECT 'ProjectType', ProjectType FROM d
+  UNION ALL SELECT 'SectorFocus', SectorFocus FROM i
+  UNION ALL SELECT 'MatchesPerProject', ProjectID FROM m
+)
+SELECT dimension, value, count(*) AS count FROM v WHERE value IS NOT NULL GROUP BY dimension, value
+"""
+
+PORTFOLIO_KPIS_SQL = f"""
+WITH d AS ({CLEAN_DEVELOPER_SHEET_SQL}),
+i AS ({CLEAN_INVESTOR_SHEET_SQL})
+SELECT (SELECT count(*) FROM d) AS n_projects,
+       (SELECT count(*) FROM i) AS n_investors,
+       (SELECT count(DISTINCT EmailID) FROM mail_messages) AS n_emails,
+       (SELECT count(DISTINCT TranscriptID) FROM meeting_transcripts) AS n_meetings,
+       (SELECT sum(Hectares) FROM d) AS total_hectares,
+       (SELECT sum(EstimatedAnnualCredits) FROM d) AS total_credits,
+       (SELECT avg(TicketSizeMin) FROM i) AS mean_min_ticket,
+       (SELECT count(*) FILTER (WHERE RegionFocus = 'Global') FROM i) AS global_investors
+"""
