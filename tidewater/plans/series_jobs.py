@@ -220,3 +220,20 @@ def arima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     write_table(fc.autocorrelation(errs, "e", 40), table_path(spark, "arima_residual_acf"))
     write_table(fc.qq_points(forecasts), table_path(spark, "arima_residual_qq"))
     return fc.residual_tests(forecasts)
+
+
+def arima_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA one-step forecasts against 1-hour persistence on 2022, scored on
+    the hours both models forecast: per series and model the MAE, the gain
+    over persistence and the best and worst month."""
+    arima_rows, _ = arima_forecasts(spark, root)
+    arima_rows = arima_rows.select(sr.KEY, "ts", F.lit("arima").alias("model"), "actual", "forecast").checkpoint(
+        eager=True)
+    base = (
+        fc.persistence_forecasts(repaired(spark, root), fc.TEST_PERIODS, (1,))
+        .where(F.col("period") == "2022")
+        .select(sr.KEY, "ts", F.lit("persistence").alias("model"), "actual", "forecast")
+    )
+    both = arima_rows.select(sr.KEY, "ts").join(base.select(sr.KEY, "ts"), on=[sr.KEY, "ts"])
+    rows = arima_rows.unionByName(base).join(both, on=[sr.KEY, "ts"], how="left_semi")
+    return fc.compare_models(rows, "persistence")
