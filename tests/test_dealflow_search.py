@@ -18,6 +18,7 @@ CASES = [
     (dj.classify_questions, q.CLASSIFY_QUESTIONS_SQL, ["conv_id", "turn"]),
     (dj.clean_developer_sheet, q.CLEAN_DEVELOPER_SHEET_SQL, list(dfl.DEVELOPER_COLUMNS)),
     (dj.match_pairs, q.MATCH_PAIRS_SQL, ["ProjectID", "InvestorID"]),
+    (dj.rank_investors_for_projects, q.RANK_INVESTORS_SQL, ["ProjectID", "rank"]),
     (dj.email_project_references, q.EMAIL_PROJECT_REFERENCES_SQL, ["EmailID", "ProjectID"]),
     (dj.sheet_value_counts, q.SHEET_VALUE_COUNTS_SQL, ["dimension", "value"]),
     (dj.portfolio_kpis, q.PORTFOLIO_KPIS_SQL, ["n_projects"]),

@@ -205,3 +205,71 @@ SELECT (SELECT count(*) FROM d) AS n_projects,
        (SELECT avg(TicketSizeMin) FROM i) AS mean_min_ticket,
        (SELECT count(*) FILTER (WHERE RegionFocus = 'Global') FROM i) AS global_investors
 """
+
+_FAMILIES = """(VALUES
+  (0, 'Afforestation/Reforestation', 'arr'), (0, 'Afforestation/Reforestation', 'afforestation'),
+  (0, 'Afforestation/Reforestation', 'reforestation'), (0, 'Afforestation/Reforestation', 'forest'),
+  (1, 'Methane Reduction', 'methane'), (1, 'Methane Reduction', 'emission'), (1, 'Methane Reduction', 'leak'),
+  (2, 'Blue Carbon', 'mangrove'), (2, 'Blue Carbon', 'blue carbon'), (2, 'Blue Carbon', 'coastal'),
+  (3, 'Biochar', 'biochar'), (4, 'Agriculture', 'agriculture'), (4, 'Agriculture', 'agroforestry'),
+  (4, 'Agriculture', 'awd')) AS f(idx, name, kw)"""
+
+
+def _pytext(v: str) -> str:
+    return (f"CASE WHEN {v} = 'inf'::DOUBLE THEN 'inf' WHEN {v} = floor({v}) "
+            f"THEN CAST(CAST(floor({v}) AS BIGINT) AS VARCHAR) || '.0' ELSE CAST({v} AS VARCHAR) END")
+
+
+_ORDER_ROW = ", ".join(f"{c} NULLS FIRST" for c in _DEV_COLS if c != "ProjectID") + ", Region NULLS FIRST"
+
+RANK_INVESTORS_SQL = f"""
+WITH d AS ({CLEAN_DEVELOPER_SHEET_SQL}),
+p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ProjectID ORDER BY {_ORDER_ROW}) AS rn
+                 FROM d WHERE length(ProjectID) > 0) WHERE rn = 1
+),
+i AS ({CLEAN_INVESTOR_SHEET_SQL}),
+pf AS (SELECT DISTINCT p.ProjectID, f.idx FROM p JOIN {_FAMILIES} ON contains(lower(p.ProjectType), f.kw)),
+inf AS (SELECT DISTINCT i.InvestorID, f.idx FROM i JOIN {_FAMILIES} ON contains(lower(i.SectorFocus), f.kw)),
+fam AS (SELECT pf.ProjectID, inf.InvestorID, min(pf.idx) AS idx FROM pf JOIN inf USING (idx)
+        GROUP BY pf.ProjectID, inf.InvestorID),
+names AS (SELECT DISTINCT idx, name FROM {_FAMILIES}),
+s AS (
+  SELECT p.ProjectID, i.InvestorID, i.FundName, p.Region, fam.idx AS fidx, names.name AS fname,
+         CASE WHEN p.Hectares IS NULL THEN NULL WHEN p.EstimatedAnnualCredits IS NULL THEN p.Hectares * 1000
+              ELSE greatest(p.Hectares * 1000, p.EstimatedAnnualCredits * 10) END AS scale,
+         i.TicketSizeMin AS lo,
+         CASE WHEN i.TicketSizeMax = 0 THEN 'inf'::DOUBLE ELSE i.TicketSizeMax END AS hi,
+         coalesce(i.RegionFocus = 'Global' OR (p.Region IS NOT NULL AND contains(i.RegionFocus, p.Region)), false) AS reg
+  FROM p CROSS JOIN i
+  LEFT JOIN fam ON fam.ProjectID = p.ProjectID AND fam.InvestorID = i.InvestorID
+  LEFT JOIN names ON names.idx = fam.idx
+),
+t AS (
+  SELECT *, coalesce(lo <= scale AND scale <= hi, false) AS inr FROM s
+),
+u AS (
+  SELECT *, NOT inr AND coalesce(scale > 0 AND abs(scale - lo) / scale < 2, false) AS near,
+         (CASE WHEN fidx IS NOT NULL THEN 50 ELSE 0 END)
+         + (CASE WHEN inr THEN 30 WHEN NOT inr AND coalesce(scale > 0 AND abs(scale - lo) / scale < 2, false)
+                 THEN 15 ELSE 0 END)
+         + (CASE WHEN reg THEN 20 ELSE 0 END) AS score
+  FROM t
+),
+v AS (
+SELECT ProjectID, InvestorID, FundName, score,
+       list_filter([
+         CASE WHEN fidx IS NOT NULL THEN 'Sector match: ' || fname END,
+         CASE WHEN inr THEN 'Ticket size appropriate: $' || (CASE WHEN lo = 0 THEN '0' ELSE {_pytext('lo')} END)
+                            || 'M-$' || {_pytext('hi')} || 'M'
+              WHEN near THEN 'Ticket size approximately matches' END,
+         CASE WHEN reg THEN 'Region match: ' || coalesce(Region, '') END
+       ], lambda x: x IS NOT NULL) AS reasons
+FROM u WHERE score > 30
+)
+SELECT ProjectID,
+       CAST(row_number() OVER (PARTITION BY ProjectID ORDER BY score DESC, InvestorID, FundName, reasons)
+            AS INTEGER) AS rank,
+       InvestorID, FundName, score / 100.0::DOUBLE AS score, reasons
+FROM v
+"""
