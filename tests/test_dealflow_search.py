@@ -20,6 +20,7 @@ CASES = [
     (dj.match_pairs, q.MATCH_PAIRS_SQL, ["ProjectID", "InvestorID"]),
     (dj.rank_investors_for_projects, q.RANK_INVESTORS_SQL, ["ProjectID", "rank"]),
     (dj.email_project_references, q.EMAIL_PROJECT_REFERENCES_SQL, ["EmailID", "ProjectID"]),
+    (dj.meeting_entities, q.MEETING_ENTITIES_SQL, ["TranscriptID"]),
     (dj.sheet_value_counts, q.SHEET_VALUE_COUNTS_SQL, ["dimension", "value"]),
     (dj.portfolio_kpis, q.PORTFOLIO_KPIS_SQL, ["n_projects"]),
     (sj.vector_search, q.VECTOR_SEARCH_SQL, ["query_id", "rank"]),

@@ -273,3 +273,30 @@ SELECT ProjectID,
        InvestorID, FundName, score / 100.0::DOUBLE AS score, reasons
 FROM v
 """
+
+_ACTION_WORDS = "['schedule', 'visit', 'share', 'prepare', 'review', 'assist', 'help', 'update', 'confirm']"
+
+MEETING_ENTITIES_SQL = f"""
+WITH d AS ({CLEAN_DEVELOPER_SHEET_SQL}),
+i AS ({CLEAN_INVESTOR_SHEET_SQL}),
+m AS (SELECT TranscriptID, {_clean('min(TranscriptText)')} AS TranscriptText
+      FROM meeting_transcripts WHERE TranscriptID IS NOT NULL GROUP BY TranscriptID),
+da AS (
+  SELECT DISTINCT trim(a) AS alias, ProjectID
+  FROM (SELECT ProjectID, unnest(list_concat([DeveloperName], string_split(AlternateNames, ';'))) AS a FROM d)
+  WHERE length(trim(a)) > 0
+),
+fa AS (
+  SELECT DISTINCT a AS alias, InvestorID
+  FROM (SELECT InvestorID, unnest([FundName, string_split(FundName, ' ')[1]]) AS a FROM i WHERE length(FundName) > 0)
+  WHERE length(a) > 0
+),
+mp AS (SELECT m.TranscriptID, list_sort(list(DISTINCT da.ProjectID)) AS projects
+       FROM m JOIN da ON contains(m.TranscriptText, da.alias) GROUP BY m.TranscriptID),
+mi AS (SELECT m.TranscriptID, list_sort(list(DISTINCT fa.InvestorID)) AS investors
+       FROM m JOIN fa ON contains(m.TranscriptText, fa.alias) GROUP BY m.TranscriptID)
+SELECT m.TranscriptID, coalesce(mp.projects, []::VARCHAR[]) AS projects,
+       coalesce(mi.investors, []::VARCHAR[]) AS investors,
+       list_filter({_ACTION_WORDS}, lambda w: contains(lower(m.TranscriptText), w)) AS actions
+FROM m LEFT JOIN mp USING (TranscriptID) LEFT JOIN mi USING (TranscriptID)
+"""
