@@ -78,8 +78,11 @@ def project_communications(spark: SparkSession, root: str) -> DataFrame:
     projects = clean_developers(spark, root)
     emails = mn.distinct_emails(read_table(spark, root, "mail_messages"))
     meetings = mn.distinct_meetings(read_table(spark, root, "meeting_transcripts")).checkpoint(eager=True)
-    entities = mn.meeting_entities(meetings, projects, clean_investors(spark, root))
-    return mn.project_communications(projects, emails, meetings, entities)
+    # Entities and mail references each feed three branches; storing them once
+    # keeps the term search from running once per branch.
+    entities = mn.meeting_entities(meetings, projects, clean_investors(spark, root)).checkpoint(eager=True)
+    refs = mn.email_references(emails, projects).checkpoint(eager=True)
+    return mn.project_communications(projects, emails, meetings, entities, refs=refs)
 
 
 def latest_meeting_briefs(spark: SparkSession, root: str) -> DataFrame:
