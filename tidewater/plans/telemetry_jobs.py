@@ -29,14 +29,21 @@ def decode_sensor_frames(spark: SparkSession, root: str) -> DataFrame:
 def fleet_maturity_curves(spark: SparkSession, root: str) -> DataFrame:
     """Hourly temperature, maturity and strength per device session.
 
-    Writes the curves table (one folder per device, rows range-partitioned so
-    a busy device spreads over several writers) and a per-device report of
-    ticks discarded by holds and failed reads replaced.
+    Writes the curves table and a per-device report of ticks discarded by
+    holds and failed reads replaced.  The curves are range-partitioned and
+    sorted by (device, session, hour): a busy device spreads over several
+    writers, and each file covers a narrow device range, so Parquet min/max
+    statistics skip files for a device filter without one folder per device
+    (a fleet of millions of devices would otherwise mean millions of folders).
     """
     decoded = decoded_frames(spark, root).checkpoint(eager=True)
     ticks, segments = tm.counted_ticks(decoded)
-    out = tm.curves_from_ticks(ticks).repartitionByRange("device_id", "session", "hour")
-    written = write_table(out, table_path(spark, "maturity_curves"), partition_by=["device_id"])
+    out = (
+        tm.curves_from_ticks(ticks)
+        .repartitionByRange("device_id", "session", "hour")
+        .sortWithinPartitions("device_id", "session", "hour")
+    )
+    written = write_table(out, table_path(spark, "maturity_curves"))
     write_table(tm.report_from_ticks(decoded, ticks, segments), table_path(spark, "maturity_curve_report"))
     return written.select("device_id", "session", "hour", "avg_temp", "maturity", "strength")
 
