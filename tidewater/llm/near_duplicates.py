@@ -38,6 +38,7 @@ SURPLUS_PART = 10
 LEAST_SURPLUS = 48
 BLOCK = 1000
 BOUNDARIES = (8, 16, 32, 64, 128)
+COMPARISONS_PER_ROW = 1000  # comparing two sets in a block costs this much less than a row that is shuffled
 
 
 def shingle_sets(texts: Texts, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -127,7 +128,11 @@ def partner_keys(sets: DataFrame) -> DataFrame:
     rare = stored(rare.where(spare >= 0).withColumn("spare", spare), "rare-shingles")
 
     pairs = (F.col("spare") + 2) * (F.col("spare") + 1) / 2
-    lists = F.aggregate(F.slice("shared", F.lit(1), F.col("spare") + 1), F.lit(0).cast("long"), lambda s, x: s + x["df"])
+    lists = F.aggregate(
+        F.slice("shared", F.lit(1), F.col("spare") + 1),
+        F.lit(0.0),
+        lambda cost, x: cost + 1 + x["df"] / COMPARISONS_PER_ROW,
+    )
     costs = rare.agg(*[F.sum(F.when(F.col("n") <= b, pairs).otherwise(lists)) for b in BOUNDARIES]).first()
     boundary = min(zip(costs, BOUNDARIES, strict=True), key=lambda c: (c[0] or 0, c[1]))[1]
 
