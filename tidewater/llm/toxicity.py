@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import map_arrow
-from tidewater.llm.common import id_and_text
+from tidewater.llm.common import id_and_text, stored
 from tidewater.llm.labelled import class_sizes, training_sample
 from tidewater.llm.text_arrays import SPACE_BYTES, Texts, WordHasher, chunks
 
@@ -132,19 +132,15 @@ def rising(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.repeat([hit / total for hit, total, _ in pools], [width for *_, width in pools])
 
 
-def choose_terms(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms several toxic examples share, and a far smaller part of the others."""
-    sizes = np.maximum(np.bincount(labels, minlength=2), 1)
-    found = []
-    for y in (0, 1):
-        own = [e for e, label in zip(examples, labels, strict=True) if label == y]
-        found.append(np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True))
-    (others, n_others), (toxic, n_toxic) = found
-    at = np.minimum(np.searchsorted(others, toxic), max(len(others) - 1, 0))
-    elsewhere = np.where(others[at] == toxic, n_others[at], 0) if len(others) else np.zeros(len(toxic))
-    lift = (n_toxic / sizes[1]) / ((elsewhere + 1) / sizes[0])
-    good = np.flatnonzero((n_toxic >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
-    return np.sort(toxic[good[np.lexsort((toxic[good], -lift[good] * n_toxic[good]))][:MAX_TERMS]])
+def choose_terms(sample: DataFrame, sizes: tuple[int, int]) -> np.ndarray:
+    """Terms several toxic examples share, and a far smaller part of the others.
+    Only the chosen ones come to the driver."""
+    terms = distinct_terms(sample).select("y", F.explode("terms").alias("term"))
+    counted = terms.groupBy("term").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("others"))
+    lift = F.col("toxic") / max(sizes[1], 1) / ((F.col("others") + 1) / max(sizes[0], 1))
+    good = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
+    best = good.orderBy((lift * F.col("toxic")).desc(), "term").limit(MAX_TERMS).select("term").collect()
+    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
 
 
 def distinct_terms(sample: DataFrame) -> DataFrame:
@@ -196,21 +192,22 @@ def build_index(
     Document frequencies are counted over all of ``docs``.
     """
     rows = id_and_text(docs)
-    sample = training_sample(rows, labels, label, use, per_class)
-    found = distinct_terms(sample).drop("text").toPandas().sort_values("doc_id")
-    y = found["y"].to_numpy(np.int64)
-    terms = choose_terms([np.asarray(t, np.int64).view(np.uint64) for t in found["terms"]], y)
+    sample = stored(training_sample(rows, labels, label, use, per_class), "toxicity-examples")
+    known = sorted(sample.select("doc_id", "y").collect())
+    y = np.array([row.y for row in known], np.int64)
+    terms = choose_terms(sample, tuple(np.bincount(y, minlength=2).tolist()))
 
     frequency = np.zeros(len(terms))
     for term, n in term_counts(rows.select("text"), terms, each=False).collect():  # one row per vocabulary term
         frequency[term] = n
     idf = np.log1p(rows.count() / np.maximum(frequency, 1))
 
-    texts = {r.doc_id: (np.array(r.term), np.array(r.n)) for r in term_counts(sample, terms, each=True).drop("text").collect()}
+    counted = term_counts(sample, terms, each=True).select("doc_id", "term", "n").collect()
+    texts = {row.doc_id: (np.array(row.term, np.int64), np.array(row.n, np.int64)) for row in counted}
     blocks = -(-len(y) // BLOCK)
     entries = [
         np.stack([t, np.full(len(t), k), unit(n, idf[t])], 1)
-        for k, (t, n) in enumerate(texts[i] for i in found["doc_id"])
+        for k, (t, n) in enumerate(texts[row.doc_id] for row in known)
         if len(t)
     ]
     entry = np.concatenate([np.zeros((0, 3)), *entries])
@@ -225,7 +222,7 @@ def build_index(
     stands_for = np.array(sizes) / np.maximum(np.bincount(y, minlength=2), 1)
     stands_for = stands_for / max(stands_for.max(), 1e-9)
     index = Index(
-        terms, idf, y, stands_for[y], found["doc_id"].to_numpy(), example, entry[:, 2], slices,
+        terms, idf, y, stands_for[y], np.array([row.doc_id for row in known]), example, entry[:, 2], slices,
         largest.reshape(len(terms), blocks), np.zeros(BINS + 1),
     )
     return index._replace(bins=calibrate(index, [texts[i] for i in index.ids]))
