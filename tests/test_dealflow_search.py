@@ -60,11 +60,11 @@ def test_routing_cases(spark):
     df = spark.createDataFrame(rows, "id int, text string")
     got = {r.id: (r.intent, r.entity, r.target) for r in qs.classify(df).collect()}
     assert got[1] == (1, None, "filter_projects")
-    assert got[2] == (2, "P002", "rank_investors_for_project")
+    assert got[2] == (2, "P002", "rank_investors_for_projects")
     assert got[3] == (3, "P17", "project_communications")
     assert got[4] == (4, "I12", "latest_meeting_brief")
     assert got[5] == (4, "helios", "latest_meeting_brief")
-    assert got[6] == (5, "P9", "rank_investors_for_project")
+    assert got[6] == (5, "P9", "rank_investors_for_projects")
     assert got[7] == (6, None, "filter_projects")
     assert got[8] == (7, None, "vector_search")
 

@@ -69,7 +69,9 @@ def cart_lines(users: DataFrame) -> DataFrame:
 
 
 def cart_totals(subtotal: Column) -> tuple[Column, Column, Column]:
-    """(shipping, tax, total) of an unrounded subtotal."""
+    """(shipping, tax, total) of an unrounded subtotal, all exact."""
+    # Thirty digits leave room for the two more decimals that the tax brings.
+    subtotal = subtotal.cast(T.DecimalType(30, 6))
     shipping = F.when(subtotal > FREE_SHIPPING_ABOVE, F.lit(0)).otherwise(F.lit(SHIPPING_FEE)).cast(MONEY)
     tax = subtotal * F.lit(TAX_RATE).cast(T.DecimalType(3, 2))
     return shipping, tax, subtotal + shipping + tax
@@ -297,6 +299,64 @@ def normalize_documents(products: DataFrame) -> DataFrame:
     )
 
 
+def normalize_users(users: DataFrame) -> DataFrame:
+    """One row per account with declared defaults applied: names and emails
+    trimmed, emails in lower case, role 'user', counts 0 and cart quantities 1."""
+    cart = F.transform(
+        "cart",
+        lambda line: F.struct(
+            line["product"].alias("product"), F.coalesce(line["quantity"], F.lit(1)).alias("quantity")
+        ),
+    )
+    return distinct_users(users.select("id", "username", "email", "role", "orderCount", "totalSpent", "cart")).select(
+        "id",
+        strip_space(F.col("username")).alias("username"),
+        F.lower(strip_space(F.col("email"))).alias("email"),
+        F.coalesce(F.col("role"), F.lit("user")).alias("role"),
+        F.coalesce(F.col("orderCount"), F.lit(0)).alias("orderCount"),
+        F.coalesce(F.col("totalSpent"), F.lit(0).cast(MONEY)).alias("totalSpent"),
+        cart.alias("cart"),
+    )
+
+
+def normalize_orders(orders: DataFrame) -> DataFrame:
+    """Orders with open statuses 'pending' and a missing billing address taken from the shipping address."""
+    return orders.select(
+        "id",
+        "orderNumber",
+        "user",
+        "totalAmount",
+        F.coalesce(F.col("paymentStatus"), F.lit("pending")).alias("paymentStatus"),
+        F.coalesce(F.col("orderStatus"), F.lit("pending")).alias("orderStatus"),
+        "shippingAddress",
+        F.coalesce("billingAddress", "shippingAddress").alias("billingAddress"),
+    )
+
+
+def validate_users(users: DataFrame) -> DataFrame:
+    """Account schema violations per user, in rule order; valid when none.
+    Everyone who shares a username or an email is marked."""
+    rows = distinct_users(users.select("id", "username", "email", "role", "cart")).select(
+        "id", strip_space(F.col("username")).alias("username"), F.lower(strip_space(F.col("email"))).alias("email"),
+        "role", "cart",
+    )
+    # Only values that occur twice are joined, so accounts without one never meet on an empty key.
+    for c in ("username", "email"):
+        twice = rows.where(F.length(c) > 0).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        shared = rows.select("id", c).join(twice, on=c).select("id", F.lit(True).alias(f"_{c}_twice"))
+        rows = rows.join(shared, on="id", how="left")
+    checks = [
+        ("username_required", _blank("username")),
+        ("email_required", _blank("email")),
+        ("username_short", ~_blank("username") & (F.length("username") < 3)),
+        ("role_enum", ~F.coalesce(F.col("role").isin("user", "admin"), F.lit(False))),
+        ("cart_quantity_min", F.exists("cart", lambda line: line["quantity"] < 1)),
+        ("username_duplicate", F.col("_username_twice")),
+        ("email_duplicate", F.col("_email_twice")),
+    ]
+    return _violations(rows, checks).drop("_username_twice", "_email_twice")
+
+
 def orders_for_viewers(orders: DataFrame, users: DataFrame, salt: int = 64) -> DataFrame:
     """Order history per viewer, newest first: customers see their own orders,
     admins see all.  Ranks come from distributed sorts (per user, and once
@@ -485,7 +545,6 @@ def apply_toggles(products: DataFrame, toggles: DataFrame, sale_discount: int =
 # ---------------------------------------------------------------- stock allocation
 
 LEDGER_FAN_IN = 256
-LEDGER_BROADCAST_ROWS = 1_000_000
 _FOLD_LINES = 1 << 20
 
 _MAP_SCHEMA = "product string, idx long, cap long, total long, m array<long>"
@@ -699,13 +758,10 @@ def allocate_stock(lines: DataFrame, products: DataFrame, order: Sequence[str],
         eager=True
     )
 
-    # At most two carried rows per sorted partition, so the table is bounded
-    # by the partition count; beyond the limit it is joined by a shuffle.
-    base = ordered.select("_pid", *columns, "start")
-    if carried.count() <= LEDGER_BROADCAST_ROWS:
-        staged = base.join(F.broadcast(carried), on=["product", "_pid"], how="left")
-    else:
-        staged = base.join(carried, on=["product", "_pid"], how="left").repartitionByRange(n_parts, "_pid")
+    # At most two carried rows per sorted partition: the number of partitions bounds the table.
+    staged = ordered.select("_pid", *columns, "start").join(
+        F.broadcast(carried), on=["product", "_pid"], how="left"
+    )
     replayed = staged.sortWithinPartitions("_pid", "product", *order).mapInPandas(_replay_partition, _LEDGER_OUT)
 
     no_product = lines.where(F.col("product").isNull()).select(

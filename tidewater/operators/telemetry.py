@@ -26,19 +26,11 @@ BLOCK_TICKS = 6
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per (device_id, seq): repeats and retransmissions collapse; the
-    frame's gateway and arrival are those of its earliest arrival."""
-    first = F.min(F.struct("received_at", "gateway_id"))
-    return frames.groupBy(DEVICE, "seq").agg(
-        F.any_value("ts").alias("ts"),
-        F.any_value("kind").alias("kind"),
-        F.any_value("b0").alias("b0"),
-        F.any_value("b1").alias("b1"),
-        F.any_value("ok").alias("ok"),
-        F.any_value("flash_ok").alias("flash_ok"),
-        first.getField("gateway_id").alias("gateway_id"),
-        first.getField("received_at").alias("received_at"),
-    )
+    """One row per (device_id, seq): of repeats and retransmissions the copy
+    that arrived first counts, with all its fields."""
+    fields = ["received_at", "gateway_id", "ts", "kind", "b0", "b1", "ok", "flash_ok"]
+    first = frames.groupBy(DEVICE, "seq").agg(F.min(F.struct(*fields)).alias("first"))
+    return first.select(DEVICE, "seq", *[F.col(f"first.{c}").alias(c) for c in [*fields[2:], *fields[1::-1]]])
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:

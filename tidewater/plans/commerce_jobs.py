@@ -94,6 +94,16 @@ def normalize_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
     return cm.normalize_documents(_t(spark, root, "products"))
 
 
+def normalize_user_documents(spark: SparkSession, root: str) -> DataFrame:
+    """User accounts with schema defaults applied, names and emails trimmed."""
+    return cm.normalize_users(_t(spark, root, "shop_users"))
+
+
+def normalize_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with default statuses and the billing address filled in."""
+    return cm.normalize_orders(_t(spark, root, "shop_orders"))
+
+
 def orders_for_viewers(spark: SparkSession, root: str) -> DataFrame:
     """Order history per viewer: own orders, or every order for admins."""
     return cm.orders_for_viewers(_t(spark, root, "shop_orders"), _t(spark, root, "shop_users"))
@@ -137,6 +147,14 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("id", "violations", "valid")
 
 
+def validate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Schema checks of every account; invalid ones quarantined with their violations."""
+    path = table_path(spark, "user_checks")
+    checked = write_table(cm.validate_users(_t(spark, root, "shop_users")), path)
+    write_table(checked.where("NOT valid").drop("valid"), table_path(spark, "user_quarantine"))
+    return checked.select("id", "violations", "valid")
+
+
 def merge_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the change log into the catalog table, resumably.
 

@@ -72,9 +72,9 @@ r AS (
 SELECT conv_id, turn, intent,
   CASE intent WHEN 2 THEN upper(proj) WHEN 3 THEN upper(proj)
     WHEN 4 THEN coalesce(upper(inv_id), upper(with_id), inv_word) WHEN 5 THEN upper(any_proj) END AS entity,
-  CASE intent WHEN 1 THEN 'filter_projects' WHEN 2 THEN 'rank_investors_for_project'
+  CASE intent WHEN 1 THEN 'filter_projects' WHEN 2 THEN 'rank_investors_for_projects'
     WHEN 3 THEN 'project_communications' WHEN 4 THEN 'latest_meeting_brief'
-    WHEN 5 THEN 'rank_investors_for_project' WHEN 6 THEN 'filter_projects' ELSE 'vector_search' END AS target
+    WHEN 5 THEN 'rank_investors_for_projects' WHEN 6 THEN 'filter_projects' ELSE 'vector_search' END AS target
 FROM r
 """
 

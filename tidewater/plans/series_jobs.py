@@ -162,53 +162,77 @@ TRAIN_START = dt.datetime(2010, 1, 1)
 TRAIN_END = dt.datetime(2021, 1, 1)
 TEST_START = dt.datetime(2022, 1, 1)
 TEST_END = dt.datetime(2023, 1, 1)
-# Series with less training history than this in 2010-2020 (those that start
-# later) are fitted on everything before the test year instead.
-MIN_TRAIN_HOURS = 24 * 90
 
 
-def _daily_grid(spark: SparkSession, root: str) -> DataFrame:
-    days = sr.daily_means(repaired(spark, root))
-    return days.select(sr.KEY, F.floor(F.unix_date("day")).alias("t"), F.col("mean_value").alias("value"))
+def training_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The repaired hours of 2010-2020, which alone may choose and fit a model."""
+    hours = sr.repair_hourly(raw_readings(spark, root)).where(F.col("value").isNotNull())
+    years = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TRAIN_END))
+    return write_table(hours.where(years), table_path(spark, "arima_training_hours"))
+
+
+def _ranked_orders(hours: DataFrame) -> DataFrame:
+    days = sr.daily_means(hours)
+    days = days.select(sr.KEY, F.floor(F.unix_date("day")).alias("t"), F.col("mean_value").alias("value"))
+    return arima.select_orders(days, "t", "value")
+
+
+def _every_series(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
+    """``results`` with a row of NULLs for each series that has none."""
+    return raw_readings(spark, root).select(sr.KEY).distinct().join(results, on=sr.KEY, how="left")
 
 
 def arima_order_selection(spark: SparkSession, root: str) -> DataFrame:
-    """All 105 ARIMA orders per series fitted on daily means and ranked by AIC;
-    rank 1 is the order refitted on hourly data."""
-    fits = arima.select_orders(_daily_grid(spark, root), "t", "value")
-    return fits.withColumn("selected", F.col("rank") == 1)
+    """All 105 ARIMA orders per series fitted on the daily means of 2010-2020
+    and ranked by AIC; rank 1 is the order refitted on hourly data.  A series
+    without such data has one row of NULLs."""
+    fits = _ranked_orders(training_hours(spark, root))
+    return _every_series(spark, root, fits.withColumn("selected", F.col("rank") == 1))
 
 
 def _chosen_models(spark: SparkSession, root: str) -> DataFrame:
-    chosen = arima.select_orders(_daily_grid(spark, root), "t", "value").where(F.col("rank") == 1)
-    fixed = repaired(spark, root).where(F.col("value").isNotNull())
-    in_window = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TRAIN_END))
-    history = fixed.groupBy(sr.KEY).agg(F.count_if(in_window).alias("_n_train"))
-    pre_test = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TEST_START))
-    train = fixed.join(history, on=sr.KEY).where(
-        F.when(F.col("_n_train") >= MIN_TRAIN_HOURS, in_window).otherwise(pre_test)
+    hours = training_hours(spark, root)
+    hourly = hours.select(sr.KEY, sr.hour_index("ts").alias("t"), "value")
+    models = arima.fit_chosen(hourly, "t", "value", _ranked_orders(hours).where(F.col("rank") == 1))
+    trained = hours.groupBy(sr.KEY).agg(F.count(F.lit(1)).alias("n_train"))
+    return write_table(trained.join(models, on=sr.KEY, how="left"), table_path(spark, "arima_models"))
+
+
+def arima_hourly_models(spark: SparkSession, root: str) -> DataFrame:
+    """The model fitted to each series' 2010-2020 hours: order, coefficients,
+    error variance and likelihood; NULLs for a series without one."""
+    level = F.col("const") / (1 - F.aggregate("ar", F.lit(0.0), lambda s, a: s + a))
+    models = _every_series(spark, root, _chosen_models(spark, root))
+    return models.select(
+        sr.KEY, "p", "d", "q", F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.when(F.col("d") == 0, level).alias("mean"), "ar", "ma", "sigma2", "loglik", "aic", "bic",
     )
-    hourly = train.select(sr.KEY, sr.hour_index("ts").alias("t"), "value")
-    return arima.fit_chosen(hourly, "t", "value", chosen).checkpoint(eager=True)
 
 
 def arima_forecasts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """One-step-ahead forecasts on 2022 from each series' frozen hourly model."""
     models = _chosen_models(spark, root)
     test = repaired(spark, root).where((F.col("ts") >= F.lit(TEST_START)) & (F.col("ts") < F.lit(TEST_END)))
-    return arima.one_step_forecasts(test, models), models
+    return arima.one_step_forecasts(test, models.where(F.col("p").isNotNull())), models
 
 
 def arima_one_step_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Chosen order fitted on 2010-2020 hourly data (all pre-2022 data for
-    series that start too late), scored one step ahead on 2022."""
+    """Chosen order fitted on 2010-2020 hourly data, scored one step ahead on
+    2022; NULLs for a series without such a model."""
     forecasts, models = arima_forecasts(spark, root)
-    forecasts = forecasts.checkpoint(eager=True)
-    write_table(forecasts, table_path(spark, "arima_forecasts"))
-    scores = fc.score_forecasts(forecasts, [sr.KEY])
-    return models.select(sr.KEY, "p", "d", "q").join(scores, on=sr.KEY).select(
-        sr.KEY, "p", "d", "q", *fc.METRIC_COLUMNS
-    )
+    forecasts = write_table(forecasts, table_path(spark, "arima_forecasts"))
+    scores = models.select(sr.KEY, "p", "d", "q").join(fc.score_forecasts(forecasts, [sr.KEY]), on=sr.KEY)
+    return _every_series(spark, root, scores).select(sr.KEY, "p", "d", "q", *fc.METRIC_COLUMNS)
+
+
+def arima_errors_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA one-step errors on 2022 by season, also written as metric rows."""
+    forecasts, _ = arima_forecasts(spark, root)
+    seasons = fc.errors_by_segment(forecasts).where(F.col("segmentation") == "season")
+    scores = seasons.select(sr.KEY, F.col("segment").alias("season"), "n", "mae", "rmse")
+    scores = write_table(scores, table_path(spark, "arima_season_errors"))
+    write_metrics(scores, [sr.KEY, "season"], table_path(spark, "arima_season_metrics"))
+    return scores
 
 
 def arima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:

@@ -259,8 +259,21 @@ HEALTH_STATE = T.StructType(
     [
         T.StructField("sensor_ok", T.BooleanType()),
         T.StructField("flash_ok", T.BooleanType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("ignored", T.LongType()),
+        T.StructField("next_seq", T.LongType()),
+        T.StructField(
+            "waiting",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("seq", T.LongType()),
+                        T.StructField("ts", T.TimestampType()),
+                        T.StructField("kind", T.StringType()),
+                        T.StructField("ok", T.BooleanType()),
+                        T.StructField("flash_ok", T.BooleanType()),
+                    ]
+                )
+            ),
+        ),
     ]
 )
 HEALTH_EVENTS = T.StructType(
@@ -275,26 +288,26 @@ HEALTH_EVENTS = T.StructType(
 
 
 def _health_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one device's new frames in seq order; frames at or below the last
-    applied seq were already applied and only counted."""
-    sensor, flash, last, ignored = state.get if state.exists else (True, None, -1, 0)
-    frames = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "received_at"])
-    frames = frames.drop_duplicates("seq", keep="first")
-    stale = frames["seq"] <= last
-    ignored += int(stale.sum())
+    """Apply one device's frames strictly in seq order.  A frame that arrives
+    early waits for the missing ones; repeats of a frame are skipped."""
+    sensor, flash, next_seq, waiting = state.get if state.exists else (True, None, 1, [])
+    held = {int(w[0]): tuple(w[1:]) for w in waiting or []}
+    frames = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"])
+    for seq, ts, kind, *health in frames[["seq", "ts", "kind", "ok", "flash_ok"]].itertuples(index=False):
+        if seq >= next_seq:
+            held.setdefault(int(seq), (ts, kind, *(None if pd.isna(h) else bool(h) for h in health)))
     events = []
-    for seq, ts, kind, ok, flash_ok in zip(frames["seq"][~stale], frames["ts"][~stale], frames["kind"][~stale],
-                                           frames["ok"][~stale], frames["flash_ok"][~stale]):
-        if kind == "tick" and ok is not None and not pd.isna(ok):
-            if bool(ok) != sensor:
-                sensor = bool(ok)
-                events.append(("sensor", int(seq), ts, "reconnected" if sensor else "disconnected"))
-        if flash_ok is not None and not pd.isna(flash_ok):
-            if flash is not None and bool(flash_ok) != flash:
-                events.append(("flash", int(seq), ts, "reconnected" if flash_ok else "disconnected"))
-            flash = bool(flash_ok)
-        last = int(seq)
-    state.update((sensor, flash, last, ignored))
+    while next_seq in held:
+        ts, kind, ok, flash_ok = held.pop(next_seq)
+        if kind == "tick" and ok is not None and ok != sensor:
+            sensor = ok
+            events.append(("sensor", next_seq, ts, "reconnected" if ok else "disconnected"))
+        if flash_ok is not None:
+            if flash is not None and flash_ok != flash:
+                events.append(("flash", next_seq, ts, "reconnected" if flash_ok else "disconnected"))
+            flash = flash_ok
+        next_seq += 1
+    state.update((sensor, flash, next_seq, [(seq, *frame) for seq, frame in sorted(held.items())]))
     yield pd.DataFrame(
         {
             "device_id": [key[0]] * len(events),
@@ -309,10 +322,9 @@ def _health_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 def run_health_stream(spark: SparkSession, frames: DataFrame, home: str) -> DataFrame:
     """Sensor and flash disconnect/reconnect alerts from the frame stream.
 
-    Per device the state holds the current health of both components and
-    the last applied seq (a repeated frame keeps its first arrival), so a
-    component alerts only when its health changes, across batches and
-    restarts.  Alerts go to a folder per micro-batch."""
+    Per device the state holds the current health of both components, the
+    next seq to apply and the frames that wait for it, so alerts are those of
+    the frames in order, whatever order they arrive in, across restarts.  Alerts go to a folder per micro-batch."""
     alerts = (
         frames.select("device_id", "seq", "ts", "kind", "ok", "flash_ok", "received_at")
         .groupBy("device_id")
