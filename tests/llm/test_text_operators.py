@@ -91,6 +91,8 @@ def test_licence_texts_and_notices(spark):
     assert [r.text_licence for r in rows] == ["MIT", None, None, None, None]
     assert [r.notices for r in rows] == [[], [], ["MIT"], [], []]
     assert rows[3].text_digest is None and rows[4].text_digest is None
+    twice = scan_licences(documents(spark, [texts[2]] * 2, [7, 7])).collect()
+    assert [(r.notices, r.n_notice_lines) for r in twice] == [(["MIT"], 1)] * 2
 
 
 def test_recurring_templates_are_dropped_and_prose_stays(spark):

@@ -66,13 +66,14 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``notices`` (licences named by single lines, sorted, each once) and
     ``n_notice_lines``.  Repeated rows give repeated results.
     """
-    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    rows = id_and_text(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text"))
     known = known_digests(docs.sparkSession)
     lines = F.filter(F.split("text", "\n"), lambda s: F.regexp_like(s, F.lit(MENTIONS_LICENCE)))
     noted = (
-        rows.select("row", F.explode(lines).alias("line"))
-        .select("row", digest(F.col("line")).alias("digest"))
+        rows.select("row", F.posexplode(lines).alias("at", "line"))
+        .select("row", "at", digest(F.col("line")).alias("digest"))
         .join(F.broadcast(known.where("not whole")), "digest")
+        .dropDuplicates(["row", "at"])  # repeated rows share their key
         .groupBy("row")
         .agg(F.array_sort(F.collect_set("licence")).alias("notices"), F.count("*").alias("n_notice_lines"))
     )
