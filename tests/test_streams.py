@@ -65,6 +65,26 @@ def test_hourly_stream_equals_batch_rule(spark, sf001):
     assert_same_rows(got.toPandas(), want, ["device_id", "window_start"], rel=1e-9, abs_tol=1e-9)
 
 
+def test_a_late_copy_of_a_frame_that_was_on_time_is_not_reported(spark):
+    # Made-up frames: 1 is on time and repeated late, 2 arrives late twice, 3 is on time.
+    rows = [(1, "10:10"), (1, "15:00"), (2, "14:00"), (2, "16:00"), (3, "12:59")]
+    frames = spark.createDataFrame(
+        [("d", seq, "tick", "2024-05-01 10:05:00", f"2024-05-01 {at}:00") for seq, at in rows],
+        "device_id string, seq long, kind string, ts string, received_at string",
+    )
+    frames = frames.select(
+        "device_id", "seq", "kind", F.col("ts").cast("timestamp"), F.col("received_at").cast("timestamp"),
+        F.lit(True).alias("ok"), F.lit(1).alias("b0"), F.lit(64).alias("b1"),
+    )
+    work = tempfile.mkdtemp(prefix="stream-")
+    frames.repartition(3, "received_at").write.parquet(os.path.join(work, "in"))
+    home = os.path.join(work, "home")
+    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in"))
+    hours = telemetry.run_hourly_stream(spark, stream, home).collect()
+    assert [h.n for h in hours] == [2]
+    assert [r.late_frames for r in spark.read.parquet(f"{home}/late_report").collect()] == [1]
+
+
 def test_customer_totals_stream_equals_batch(spark, sf001):
     orders = read_table(spark, sf001, "shop_orders")
     work = tempfile.mkdtemp(prefix="stream-")

@@ -208,6 +208,15 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("device_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("late", T.BooleanType()),
+    ]
+)
+
+
 def run_hourly_stream(spark: SparkSession, frames: DataFrame, home: str, allowance_hours: int = 2) -> DataFrame:
     """Hourly mean temperature and maturity increment per device by event time.
 
@@ -217,16 +226,16 @@ def run_hourly_stream(spark: SparkSession, frames: DataFrame, home: str, allowan
     arrival was on time.  The hour start is the watermarked event time, with
     a delay covering the allowance, so window and de-duplication state is
     dropped once no on-time frame can reach it.  Windows are upserted into a
-    keyed table each micro-batch; late frames are counted through an
-    observed metric and written to a report.
+    keyed table each micro-batch.  A second pass notes per frame whether a
+    copy was on time; `dropped_frames` counts those without one, and each run
+    appends that count to a report.
     """
     hour = F.date_trunc("hour", "ts")
     limit = hour + F.expr(f"INTERVAL {1 + allowance_hours} HOURS")
     decoded = decoded_stream(frames).where(F.col("temp_c").isNotNull()).withColumn("window_start", hour)
     late = F.col("received_at") > limit
-    observed = decoded.observe("lateness", F.count_if(late).alias("late_copies"))
     on_time = (
-        observed.where(~late)
+        decoded.where(~late)
         .withWatermark("window_start", f"{allowance_hours + 2} hours")
         .dropDuplicatesWithinWatermark(["device_id", "seq"])
     )
@@ -243,14 +252,28 @@ def run_hourly_stream(spark: SparkSession, frames: DataFrame, home: str, allowan
         .start()
     )
     q.awaitTermination()
-    late_total = sum(
-        int((p.observedMetrics.get("lateness") or {"late_copies": 0})["late_copies"] or 0) for p in q.recentProgress
+    copies = decoded.select("device_id", "seq", late.alias("late"))
+    q = (
+        copies.writeStream.foreachBatch(
+            lambda b, i: append_batch(b.groupBy("device_id", "seq").agg(F.min("late").alias("late")), i, f"{home}/arrivals")
+        )
+        .option("checkpointLocation", f"{home}/arrivals_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    spark.createDataFrame([(late_total,)], "late_copies long").write.mode("append").parquet(f"{home}/late_report")
+    q.awaitTermination()
+    dropped_frames(spark, home).write.mode("append").parquet(f"{home}/late_report")
     cur = table.current()
     return cur if cur is not None else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
+def dropped_frames(spark: SparkSession, home: str) -> DataFrame:
+    """One row: ``late_frames``, the frames of which every copy so far came too late."""
+    arrivals = read_appended(spark, f"{home}/arrivals", ARRIVALS_SCHEMA)
+    frames = arrivals.groupBy("device_id", "seq").agg(F.min("late").alias("late"))
+    return frames.agg(F.count_if("late").alias("late_frames"))
+
+
 def maturity_home(spark: SparkSession, tag: str) -> str:
     return stream_home(spark, "maturity", tag)
 
