@@ -48,7 +48,7 @@ def raw_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_repaired_series(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics per repaired series, also written as metric rows."""
-    stats = sr.describe_series(repaired(spark, root))
+    stats = sr.describe_series(repaired(spark, root)).checkpoint()
     write_metrics(stats, [sr.KEY], table_path(spark, "series_statistics"))
     return stats
 
@@ -57,7 +57,7 @@ def persistence_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Persistence scores for 2022 and its quarters at horizons 1-24 h,
     written as a metrics table."""
     pairs = fc.persistence_forecasts(repaired(spark, root))
-    scores = fc.score_forecasts(pairs, [sr.KEY, "period", "horizon"])
+    scores = fc.score_forecasts(pairs, [sr.KEY, "period", "horizon"]).checkpoint()
     write_metrics(scores, [sr.KEY, "period", "horizon"], table_path(spark, "persistence_scores"))
     return scores.select(
         sr.KEY, "period", F.col("horizon").cast("int"), *fc.METRIC_COLUMNS
