@@ -86,6 +86,22 @@ def test_removed_bytes_equal_a_plain_search(spark):
     assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows] == list(plain_removal(texts))
 
 
+def test_no_group_grows_with_a_common_passage(spark, monkeypatch):
+    rng, compare = random.Random(8), repeats.repeated_parts
+
+    def compare_few(group):
+        assert len(group) <= 120
+        return compare(group)
+
+    monkeypatch.setattr(repeats, "CONTEXTS_PER_GROUP", 40)
+    monkeypatch.setattr(repeats, "repeated_parts", compare_few)
+    passage, endings = sentence(rng, 70), [sentence(rng, 8) for _ in range(20)]
+    texts = [f"{sentence(rng, 30)} {passage} {rng.choice(endings)} {sentence(rng, 30)}" for _ in range(300)]
+    summary, _ = repeats.without_repeats(documents(spark, texts))
+    rows = summary.orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows] == list(plain_removal(texts))
+
+
 def test_unrepeated_texts_keep_their_columns(spark):
     texts = ["é" * 101 + "a", "é" * 101 + "b", None, "short"]
     docs = documents(spark, texts)

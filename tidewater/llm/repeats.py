@@ -12,7 +12,9 @@ lie in unique text.  So suffixes are sorted only where a repeat is possible:
    it.  Equal contexts are repeats as a whole and are counted, not compared.
 3. The other contexts of an anchor meet in one task.  There a difference-cover
    suffix array puts equal strings side by side, and comparing neighbours'
-   200-byte prefixes gives the repeated ones exactly.
+   200-byte prefixes gives the repeated ones exactly.  An anchor with very many
+   contexts, as at the edge of a common passage, would overfill a task: there
+   each 200-byte string is counted by its hash instead.
 4. What was found is joined per text into maximal runs and cut out.
 """
 
@@ -195,32 +197,59 @@ def repeated_parts(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def repeated_strings(contexts: DataFrame) -> DataFrame:
+    """The same as `repeated_parts` for anchors with any number of contexts.
+
+    Each 200-byte string goes its own way by its hash, so no task has to hold
+    all contexts of an anchor.  Equal strings have the anchor at the same offset.
+    """
+    shift = F.explode(F.sequence(F.lit(0), F.octet_length("body") - REPEAT)).alias("shift")
+    strings = contexts.select("key", "anchor", "at", "begin", "body", shift).select(
+        "key",
+        "anchor",
+        "at",
+        (F.col("begin") + F.col("shift")).alias("begin"),
+        (F.col("at") - F.col("begin") - F.col("shift")).alias("offset"),
+        F.xxhash64(F.substring("body", F.col("shift") + 1, F.lit(REPEAT))).alias("string"),
+    )
+    same, place = ["anchor", "offset", "string"], F.xxhash64("key", "begin")
+    places = strings.groupBy(*same).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    twice = strings.join(places.where("low < high").select(*same), same, "left_semi")
+    parts = twice.groupBy("key", "at").agg(F.min("begin").alias("begin"), (F.max("begin") + REPEAT).alias("end"))
+    return parts.select("key", "begin", "end")
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """``key``, ``begin`` and ``end`` of repeated stretches in `suspects`; they may overlap."""
     places = texts.select("key", F.octet_length("text").cast("long").alias("n"), F.explode("places").alias("p")).select(
         "key", "p.*", F.greatest(F.col("p.at") - SPAN, F.lit(0)).alias("begin"), F.least(F.col("p.at") + REPEAT, "n").alias("end")
     ).where(F.col("end") - F.col("begin") >= REPEAT)
     kinds = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first"))
+    kinds = stored(kinds, "context-kinds")
     whole = kinds.where("n > 1").select("anchor", "context")
     equal = places.join(whole, ["anchor", "context"], "left_semi").select("key", "begin", "end")
 
-    anchor = Window.partitionBy("anchor")
-    mixed_kinds = kinds.select("*", F.count("*").over(anchor).alias("kinds"), F.min("n").over(anchor).alias("fewest"))
-    to_cut = mixed_kinds.where("kinds > 1 and fewest = 1").select("first.key", F.struct("anchor", "first.at").alias("cut"))
-    to_cut = stored(to_cut.groupBy("key").agg(F.collect_list("cut").alias("cuts")), "contexts")  # bounded by the text
-    n_groups = max(1, (to_cut.agg(F.sum(F.size("cuts"))).first()[0] or 0) // CONTEXTS_PER_GROUP)
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
+    many = (F.col("kinds") > CONTEXTS_PER_GROUP // 4).alias("many")
+    open_anchors = anchors.where("kinds > 1 and fewest = 1").select("anchor", many)
+    to_cut = kinds.join(open_anchors, "anchor").select("first.key", F.struct("anchor", "first.at", "many").alias("cut"))
+    to_cut = to_cut.groupBy("key").agg(F.collect_list("cut").alias("cuts"))  # bounded by the text
     cut = texts.select("key", "text").join(to_cut, "key").select("key", "text", F.explode("cuts").alias("cut"))
     begin = F.greatest(F.col("cut.at") - SPAN, F.lit(0))
     bodies = cut.select(
         "key",
+        "cut.*",
         begin.alias("begin"),
         F.substring("text", (begin + 1).cast("int"), (F.col("cut.at") + REPEAT - begin).cast("int")).alias("body"),
-        F.pmod(F.xxhash64("cut.anchor"), F.lit(n_groups)).alias("group"),
     )
-    found = bodies.groupBy("group").applyInPandas(
+    bodies = stored(bodies, "contexts")
+    few = bodies.where("not many")
+    n_groups = max(1, few.count() // CONTEXTS_PER_GROUP)
+    grouped = few.select("key", "begin", "body", F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).alias("group"))
+    found = grouped.groupBy("group").applyInPandas(
         lambda group: repeated_parts(group), "key bigint, begin bigint, end bigint"
     )
-    return equal.unionByName(found)
+    return equal.unionByName(found).unionByName(repeated_strings(bodies.where("many")))
 
 
 def cut_out(texts: DataFrame, runs: DataFrame) -> DataFrame:
