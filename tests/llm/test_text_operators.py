@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -95,6 +96,21 @@ def test_licence_texts_and_notices(spark):
     assert [(r.notices, r.n_notice_lines) for r in twice] == [(["MIT"], 1)] * 2
 
 
+def test_published_licence_files_are_known_however_wrapped(spark):
+    folder = os.path.join(os.path.dirname(licence_texts.__file__), "licence_files")
+    names = sorted(os.listdir(folder))
+    texts = [open(os.path.join(folder, name), encoding="utf-8").read() for name in names]
+    want = [name.removesuffix(".txt") for name in names]
+    holder = "Copyright (c) 2020 A. Person"  # made up
+    texts += [f"MIT License\n\n{holder}\n\n{licence_texts.MIT}", texts[0].split("   END OF TERMS")[0]]
+    want += ["MIT", "Apache-2.0"]
+    for name, text in licence_texts.SHORT_LICENCES.items():
+        texts += ["\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n")) for width in range(30, 100, 3)]
+        want += [name] * len(range(30, 100, 3))
+    rows = scan_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text_licence for r in rows] == want
+
+
 def test_recurring_templates_are_dropped_and_prose_stays(spark):
     rng = random.Random(5)
     own = [sentence(rng, 40) for _ in range(12)]

@@ -1,4 +1,12 @@
-"""Known licence texts and one-line notices, as published, without copyright lines."""
+"""Known licence texts and one-line notices, as published, without copyright lines.
+
+Long texts lie in the folder ``licence_files``, each named after its licence.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -54,7 +62,7 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-KNOWN_LICENCES = {
+SHORT_LICENCES = {
     "MIT": MIT,
     "ISC": f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{ISC_DISCLAIMER}",
     "0BSD": f"{ISC_GRANT}.\n\n{ISC_DISCLAIMER}",
@@ -62,6 +70,43 @@ KNOWN_LICENCES = {
     "BSD-3-Clause": f"{BSD_HEAD}\n\n{BSD_NAMES}\n\n{BSD_DISCLAIMER}",
 }
 
+# Headings under which the short texts are published; the long ones have theirs in the text.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+
+# What may follow the terms: instructions for using the licence, often left out.
+APPENDIX = re.compile(r"^\W*(?:END OF TERMS AND CONDITIONS|Exhibit A\b|APPENDIX: How to apply|How to Apply These Terms)", re.M)
+
+
+def short_forms(name: str, text: str) -> set[str]:
+    """A short text with and without its headings and clause numbers, and with either word for the holder."""
+    bodies = {text, text.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")}
+    bodies |= {re.sub(r"(?m)^\d\. ", "", body) for body in bodies}
+    return {f"{title}\n\n{body}" for title in ("", *TITLES[name]) for body in bodies}
+
+
+def long_forms(text: str) -> set[str]:
+    """A long text with and without its heading and what follows the terms."""
+    ends = [len(text), *(at for m in APPENDIX.finditer(text) for at in (m.start(), m.end()))]
+    heading = re.compile(r"\n\s*\n").search(text, len(text) - len(text.lstrip())).end()
+    return {text[begin:end] for begin in (0, heading) for end in ends}
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """(licence, text) for every form of the known texts."""
+    found = [(name, form) for name, text in SHORT_LICENCES.items() for form in sorted(short_forms(name, text))]
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = short_forms(name, text) if name in TITLES else long_forms(text)
+        found += [(name, form) for form in sorted(forms)]
+    return found
+
+
 KNOWN_NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),

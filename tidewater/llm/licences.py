@@ -12,9 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import id_and_text, let
-from tidewater.llm.licence_texts import KNOWN_LICENCES, KNOWN_NOTICES
-
-COPYRIGHT_LINES = r"(?im)^\W*(?:copyright\b|\(c\)|©|all rights reserved\b).*$"
+from tidewater.llm.licence_texts import KNOWN_NOTICES, known_licences
+
+# Lines that state who holds the copyright since when, and the addresses that licences
+# gave for their publisher over the years.  Terms that mention copyright are no statements.
+YEAR = r"[<\[({]*(?:\d{4}|yyyy|year)\b"
+COPYRIGHT_LINES = (
+    rf"(?im)^\W*(?:copyright\s*(?:\(c\)|©|{YEAR})|(?:\(c\)|©)\s*(?:copyright\b|{YEAR})|all rights reserved\W*$"
+    r"|(?-i:Copyright\s+(?:by\s|(?!(?:Holder|Owner|Notice|Licen[cs]e|Law|And|Act|Treaty|Statement)s?\b)\p{Lu}\p{Ll}))).*$"
+    r"|\b(?:51 Franklin|59 Temple|675 Mass)\b[^;]{0,70}?\bUSA\b"
+)
 
 # Spellings that licence texts use for the same thing, as whole words without punctuation.
 EQUIVALENTS = (
@@ -50,12 +57,10 @@ def digest(text: Column) -> Column:
 def known_digests(spark: SparkSession) -> DataFrame:
     """``digest``, ``licence`` and ``whole`` of the known texts and notices:
     a few rows, the same for any input."""
-    rows = [(name, text, True) for name, text in KNOWN_LICENCES.items()]
+    rows = [(name, text, True) for name, text in known_licences()]
     rows += [(name, text, False) for name, texts in KNOWN_NOTICES.items() for text in texts]
-    fields = ("licence", "body", "whole")
-    each = [F.struct(*[F.lit(v).alias(n) for n, v in zip(fields, row, strict=True)]) for row in rows]
-    known = spark.range(1).select(F.inline(F.array(*each)))
-    return known.select(digest(F.col("body")).alias("digest"), "licence", "whole").dropDuplicates(["digest"])
+    known = spark.createDataFrame(rows, "licence string, body string, whole boolean")
+    return known.select(digest(F.col("body")).alias("digest"), "licence", "whole").dropDuplicates(["digest", "whole"])
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
