@@ -96,6 +96,32 @@ def test_licence_texts_and_notices(spark):
     assert [(r.notices, r.n_notice_lines) for r in twice] == [(["MIT"], 1)] * 2
 
 
+def test_headers_and_identifiers_are_notices(spark):
+    apache = """# Copyright 2020 A. Person
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""  # a made-up holder
+    gnu = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,"""
+    texts = {
+        apache: ["Apache-2.0"],
+        gnu: ["LGPL-2.1"],
+        "/* SPDX-License-Identifier: (BSD-3-Clause OR MPL-2.0) */\nint x;": ["BSD-3-Clause", "MPL-2.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Some words. Released under the MIT License. See the file for details.": ["MIT"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "You need a driving license. The MIT campus is large.": [],
+    }
+    rows = scan_licences(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.notices for r in rows] == list(texts.values())
+    assert [r.n_notice_lines for r in rows] == [1, 1, 1, 1, 1, 1, 0]
+
+
 def test_published_licence_files_are_known_however_wrapped(spark):
     folder = os.path.join(os.path.dirname(licence_texts.__file__), "licence_files")
     names = sorted(os.listdir(folder))

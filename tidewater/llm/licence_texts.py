@@ -107,16 +107,85 @@ def known_licences() -> list[tuple[str, str]]:
     return found
 
 
-KNOWN_NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-only",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+# Names by which notices call a licence.
+NOTICE_NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache 2.0"),
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License",),
+    "0BSD": ("BSD Zero Clause License", "0BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    **{
+        f"{short}-{number}": tuple(
+            name
+            for n in {number, number.removesuffix(".0")}
+            for name in (f"GNU {full}, version {n}", f"GNU {full} version {n}", f"GNU {full} v{n}", f"{short}v{n}", f"{short}-{n}", f"GNU {short}v{n}")
+        )
+        for short, full, numbers in (
+            ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+            ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+            ("LGPL", "Library General Public License", ("2.0",)),
+            ("GFDL", "Free Documentation License", ("1.2", "1.3")),
+        )
+        for number in numbers
+    },
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+}
+
+VERBS = ("licensed under", "released under", "distributed under", "available under", "made available under")
+ENDS = ("", ' (the "License")')
+
+# First sentences of the standard headers of source files.
+GNU_HEADER = (
+    "{what} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {name} "
+    "as published by the Free Software Foundation{comma} either version {n} of the License, or (at your option) any later version."
+)
+ONLY_HEADER = (
+    "{what} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {name} "
+    "{version} as published by the Free Software Foundation."
+)
+HEADERS = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this software except in compliance with the License.',
+        'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.',
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."),
-    "CC0-1.0": ("Released into the public domain under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
 }
+
+
+def gnu_headers() -> list[tuple[str, str]]:
+    """(licence, sentence) for the header that GNU licences ask for, in its usual wordings."""
+    found = []
+    for short, name, numbers in (
+        ("GPL", "General Public License", ("1", "2", "3")),
+        ("LGPL", "Lesser General Public License", ("2.1", "3")),
+        ("LGPL", "Library General Public License", ("2",)),
+    ):
+        for n in numbers:
+            licence = f"{short}-{n}" if "." in n else f"{short}-{n}.0"
+            for what in ("This program", "This library", "This file", "This software", "It", "This package"):
+                found.append((licence, GNU_HEADER.format(what=what, colon=":", comma=",", name=name, n=n)))
+                found.append((licence, ONLY_HEADER.format(what=what, colon=":", name=name, version=f"version {n}")))
+    return found
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """(licence, sentence) for notices, headers and SPDX lines of the known licences."""
+    found = [(licence, text) for licence, texts in HEADERS.items() for text in texts] + gnu_headers()
+    for licence, names in NOTICE_NAMES.items():
+        found += [
+            (licence, f"{verb} {article}{name}{end}")
+            for verb in VERBS for article in ("", "the ", "the terms of the ") for name in names for end in ENDS
+        ]
+    spdx = {*NOTICE_NAMES, *(name for name, _ in known_licences())}
+    found += [(name, f"SPDX-License-Identifier: {name}{more}") for name in sorted(spdx) for more in ("", "-only", "-or-later")]
+    return found
