@@ -150,6 +150,13 @@ def test_recurring_templates_are_dropped_and_prose_stays(spark):
     assert [r.text for r in rows] == own
 
 
+def test_rows_of_numbers_stay_unless_equal(spark):
+    rng = random.Random(6)
+    own = [f"{sentence(rng, 40)}\n{i} {i * 7} {i * 31}\n{i} | 4 | {i} | 5 | 6" for i in range(12)]
+    rows = drop_recurring_lines(documents(spark, [f"{s}\n10 20 30" for s in own]), min_documents=10).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own
+
+
 def test_byte_tokens_equal_tiktoken_and_decode(spark):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     rng = random.Random(1)

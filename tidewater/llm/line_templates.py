@@ -10,6 +10,9 @@ branches, whatever the other lines are; only hashes of templates are counted.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +23,21 @@ STRETCHES = 4
 MIN_TOKENS_TO_OPEN = 8
 MIN_DOCUMENTS = 10
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
+WORD = r"\p{L}"
+
+
+def has_word(tokens: Column) -> Column:
+    """Whether any of the masked tokens is a fixed word."""
+    return F.exists(tokens, lambda t: F.regexp_like(t, F.lit(WORD)))
 
 
 def templates(line: Column) -> Column:
     """Hashes of a line's templates: the line with variables masked, and with
-    each stretch of its tail left open.  None for a line without tokens."""
+    each stretch of its tail left open.  None for a line without tokens.
+
+    A template needs a fixed word.  A line without any, such as a row of
+    numbers, has only its exact text as template.
+    """
 
     def of_tokens(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -34,19 +47,29 @@ def templates(line: Column) -> Column:
         def stretch(k: int) -> Column:
             begin = F.floor(tail * k / STRETCHES).cast("int")
             size = F.floor(tail * (k + 1) / STRETCHES).cast("int") - begin
-            return F.xxhash64(F.slice(tokens, begin + LEADING + 1, size))
+            part = F.slice(tokens, begin + LEADING + 1, size)
+            return F.struct(F.xxhash64(part).alias("hash"), has_word(part).alias("word"))
 
         def branches(parts: Column) -> Column:
             each = [F.get(parts, F.lit(k)) for k in range(STRETCHES)]
-            opened = [F.xxhash64(head, F.lit(k), *each[:k], *each[k + 1 :]) for k in range(STRETCHES)]
-            return F.array(F.xxhash64(head, *each), *opened)
+            hashes, words = [part["hash"] for part in each], [part["word"] for part in each]
+            leads = has_word(F.slice(tokens, 1, LEADING))
+            opened = [
+                F.when(reduce(or_, words[:k] + words[k + 1 :], leads), F.xxhash64(head, F.lit(k), *hashes[:k], *hashes[k + 1 :]))
+                for k in range(STRETCHES)
+            ]
+            return F.array_compact(F.array(F.xxhash64(head, *hashes), *opened))
 
         exact = F.array(F.xxhash64(n, tokens))
         open_too = let(F.array(*[stretch(k) for k in range(STRETCHES)]), branches)
         return F.when(n == 0, F.array().cast("array<bigint>")).when(n < MIN_TOKENS_TO_OPEN, exact).otherwise(open_too)
 
-    tokens = F.filter(F.split(F.regexp_replace(line, VARIABLE, "<*>"), r"\s+"), lambda t: t != "")
-    return let(tokens, of_tokens)
+    def of_masked(masked: Column) -> Column:
+        tokens = F.filter(F.split(masked, r"\s+"), lambda t: t != "")
+        exact = F.when(~F.regexp_like(masked, F.lit(r"\S")), F.array().cast("array<bigint>")).otherwise(F.array(F.xxhash64(F.lit(0), line)))
+        return F.when(F.regexp_like(masked, F.lit(WORD)), let(tokens, of_tokens)).otherwise(exact)
+
+    return let(F.regexp_replace(line, VARIABLE, "<*>"), of_masked)
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
