@@ -150,6 +150,15 @@ def test_recurring_templates_are_dropped_and_prose_stays(spark):
     assert [r.text for r in rows] == own
 
 
+def test_long_notices_leave_short_pages_but_copies_stay_whole(spark):
+    rng = random.Random(7)
+    own, notice = [sentence(rng, 4) for _ in range(12)], sentence(rng, 40)
+    copied = f"{sentence(rng, 30)}\n{sentence(rng, 5)}"
+    texts = [f"{s}\n{notice}" for s in own] + [copied] * 12
+    rows = drop_recurring_lines(documents(spark, texts), min_documents=10).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == own + [copied] * 12
+
+
 def test_rows_of_numbers_stay_unless_equal(spark):
     rng = random.Random(6)
     own = [f"{sentence(rng, 40)}\n{i} {i * 7} {i * 31}\n{i} | 4 | {i} | 5 | 6" for i in range(12)]

@@ -74,22 +74,22 @@ def templates(line: Column) -> Column:
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Remove from ``text`` the lines that follow a template found in at least
-    ``min_documents`` documents.
+    ``min_documents`` documents with different texts.
 
     All rows and columns stay, and ``n_dropped_lines`` is added.  A document
-    that would lose more than half of its characters keeps its lines: it is a
-    copy or a bare notice, for document-level steps to judge.  Lines without
+    of which nothing would be left keeps its lines: it is a copy or a bare
+    notice, for document-level steps to judge.  Lines without
     tokens stay; a null text stays null.  Rows with the same id and text are
     one document.
     """
     own = {"_row": F.xxhash64("doc_id", "text")}
-    lines = docs.select(own["_row"].alias("row"), F.split("text", "\n").alias("lines"))
-    found = lines.select("row", F.posexplode(F.transform("lines", templates)).alias("line", "templates"))
-    found = stored(found.select("row", "line", F.explode("templates").alias("template")), "line-templates")
+    lines = docs.select(own["_row"].alias("row"), F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
+    found = lines.select("row", "copy", F.posexplode(F.transform("lines", templates)).alias("line", "templates"))
+    found = stored(found.select("row", "copy", "line", F.explode("templates").alias("template")), "line-templates")
 
-    # Each document counts once for a template, however often it repeats the line.
-    documents = found.select("row", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"))
-    recurring = found.join(documents.where(F.col("documents") >= min_documents), "template")
+    # Each text counts once for a template, however often it repeats the line or is copied.
+    documents = found.select("copy", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"))
+    recurring = found.select("row", "line", "template").join(documents.where(F.col("documents") >= min_documents), "template")
     dropped = recurring.groupBy("row").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("row", "_row")
 
     kept = F.array_join(
@@ -98,7 +98,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     joined = docs.withColumns(own).join(dropped.hint("shuffle_hash"), "_row", "left").withColumn(
         "_kept", F.when(F.col("_dropped").isNotNull(), kept)
     )
-    enough = 2 * F.length("_kept") >= F.length("text")
+    enough = F.regexp_like("_kept", F.lit(r"\S"))
     return joined.select(
         *[F.when(enough, F.col("_kept")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.when(enough, F.size("_dropped")).otherwise(0).cast("long").alias("n_dropped_lines"),
