@@ -10,6 +10,8 @@ from tidewater.llm.fingerprints import fingerprints_with_edits
 from tidewater.llm.labelled import fold
 from tidewater.llm.licences import scan_licences
 from tidewater.llm.line_templates import drop_recurring_lines
+from tidewater.llm.manifest import digest, folded, proof_digest, with_proofs
+from tidewater.llm.minhash import minhash_components
 from tidewater.llm.near_duplicates import near_duplicate_components
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality_model import score_quality, train_quality_model
@@ -17,6 +19,7 @@ from tidewater.llm.quality_rules import apply_quality_rules
 from tidewater.llm.repeats import without_repeats
 from tidewater.llm.toxicity import build_index, score_toxicity
 from tidewater.llm.tokens import decode_bytes, encode_bytes, tokenizer_file
+from tidewater.llm.whitening import fit_whitening, on_grid, usable, whiten
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +93,47 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def line_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines whose template recurs."""
     return drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest tree over all documents, with a tampering trial: about every
+    seventh document is checked with another length, which must break its proof."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 0
+    changed = digest(*fields[:3], F.col("n_chars") + 1, fields[4])
+    leaves = docs.select(
+        "doc_id", "lang", digest(*fields).alias("leaf"), F.when(tampered, changed).alias("changed")
+    )
+    proven = with_proofs(leaves, "leaf", "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading components, each scaled to variance one,
+    with its distance from the mean and what the components explain."""
+    rows = usable(read_table(spark, folder, "embeddings"), "embedding")
+    rows = rows.select("vec_id", on_grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    model, error = fit_whitening(rows, "x", 16)
+    sums = F.array(*[F.lit(s) for s in model.sums.tolist()]).cast("array<bigint>")
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: model.n * x.cast("long") - s), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)  # null beyond the range of a long
+    shares = F.array(*[F.lit(v / model.total) for v in model.variances.tolist()]).cast("array<double>")
+    return (
+        whiten(rows.withColumn("deviation", deviation), "x", model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+        .select(
+            "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+            "whitened", shares[F.col("k")].alias("explained"), F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents alike in their word pairs; the first of each is kept."""
+    groups = minhash_components(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
