@@ -99,7 +99,7 @@ def shared_bands(sets: DataFrame) -> DataFrame:
     """``mark``, ``first`` and ``bands``: how many bands a class shares with the
     first of all classes in each."""
     sent = sets.where("mark is not null").select(F.explode("bands").alias("band"), "mark")
-    first = sent.groupBy("band").agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where("first < last")
+    first = sent.groupBy("band").agg(F.min("mark").alias("first"), F.count("*").alias("classes")).where("classes > 1")
     met = sent.join(first.select("band", "first"), "band").where("mark <> first")
     return met.groupBy("mark", "first").agg(F.count("*").alias("bands"))
 
@@ -131,7 +131,7 @@ def whole_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
 
     columns = {"mark": "bigint", "digest": "binary", "pairs": "array<bigint>"}
     sets = map_arrow(rows.select("utf8"), "utf8", columns, build).where("mark is not null")
-    return sets.join(members, "mark").dropDuplicates(["digest"])
+    return sets.join(members, "mark").dropDuplicates(["mark", "digest"])
 
 
 def block_links(stragglers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
@@ -166,10 +166,10 @@ def links_of_group(group: pd.DataFrame) -> pd.DataFrame:
 
 def straggler_links(members: DataFrame) -> DataFrame:
     """Links of classes that don't link with their hub (``near_hub`` false) with
-    any class of their cluster.  Small clusters share tasks; of a large one,
-    every pair of blocks is a group of its own."""
+    any class of their cluster but the hub.  Small clusters share tasks; of a
+    large one, every pair of blocks is a group of its own."""
     sizes = members.groupBy("cluster").agg(F.count_if(~F.col("near_hub")).alias("left"), F.count("*").alias("right"))
-    sizes = stored(sizes.where("left > 0"), "straggler-clusters")
+    sizes = stored(sizes.where("left > 0 and right > 2"), "straggler-clusters")
     bundles = 1 + (sizes.agg(F.sum("right")).first()[0] or 0) // BLOCK
     left, right = (F.ceil(F.col(side) / BLOCK) for side in ("left", "right"))
 
@@ -214,11 +214,9 @@ def minhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ).dropDuplicates(["cluster"])
     common = F.size(F.array_intersect("pairs", "hub_pairs"))
     near = (9 * common >= 4 * (F.size("pairs") + F.size("hub_pairs"))).alias("near_hub")
-    checked = stored(members.join(hub, "cluster").select("cluster", "digest", "hub", near), "hub-links")
-    far = checked.where("not near_hub").select("cluster").distinct()
-    rest = members.join(far, "cluster", "left_semi").join(checked.select("digest", "near_hub"), "digest")
+    checked = stored(members.join(hub, "cluster").select("cluster", "digest", "pairs", "hub", near), "hub-links")
     links = checked.where("near_hub").select(F.col("digest").alias("a"), F.col("hub").alias("b"))
-    joined = connected_components(links.unionByName(straggler_links(rest)))
+    joined = connected_components(links.unionByName(straggler_links(checked)))
 
     filled = sets.where("digest is not null").select("doc_id", "n", "digest")
     filled = filled.join(joined.withColumnRenamed("node", "digest"), "digest", "left")
