@@ -164,16 +164,14 @@ TEST_START = dt.datetime(2022, 1, 1)
 TEST_END = dt.datetime(2023, 1, 1)
 
 
-def training_hours(spark: SparkSession, root: str) -> DataFrame:
+def training_hours(hours: DataFrame) -> DataFrame:
     """The repaired hours of 2010-2020, which alone may choose and fit a model."""
-    hours = sr.repair_hourly(raw_readings(spark, root)).where(F.col("value").isNotNull())
-    years = (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TRAIN_END))
-    return write_table(hours.where(years), table_path(spark, "arima_training_hours"))
+    return hours.where(F.col("value").isNotNull() & (F.col("ts") >= F.lit(TRAIN_START)) & (F.col("ts") < F.lit(TRAIN_END)))
 
 
-def _ranked_orders(hours: DataFrame) -> DataFrame:
-    days = sr.daily_means(hours)
-    days = days.select(sr.KEY, F.floor(F.unix_date("day")).alias("t"), F.col("mean_value").alias("value"))
+def _ranked_orders(training: DataFrame) -> DataFrame:
+    days = sr.daily_means(training)
+    days = days.select(sr.KEY, F.unix_date("day").alias("t"), F.col("mean_value").alias("value"))
     return arima.select_orders(days, "t", "value")
 
 
@@ -186,15 +184,18 @@ def arima_order_selection(spark: SparkSession, root: str) -> DataFrame:
     """All 105 ARIMA orders per series fitted on the daily means of 2010-2020
     and ranked by AIC; rank 1 is the order refitted on hourly data.  A series
     without such data has one row of NULLs."""
-    fits = _ranked_orders(training_hours(spark, root))
+    fits = _ranked_orders(training_hours(repaired(spark, root))).checkpoint()
     return _every_series(spark, root, fits.withColumn("selected", F.col("rank") == 1))
 
 
-def _chosen_models(spark: SparkSession, root: str) -> DataFrame:
-    hours = training_hours(spark, root)
-    hourly = hours.select(sr.KEY, sr.hour_index("ts").alias("t"), "value")
-    models = arima.fit_chosen(hourly, "t", "value", _ranked_orders(hours).where(F.col("rank") == 1))
-    trained = hours.groupBy(sr.KEY).agg(F.count(F.lit(1)).alias("n_train"))
+def fitted_models(spark: SparkSession, hours: DataFrame) -> DataFrame:
+    """The best order by daily means of each series with training hours, fitted
+    to these hours and written as a table; NULLs where no order fits."""
+    training = training_hours(hours)
+    hourly = training.select(sr.KEY, sr.hour_index("ts").alias("t"), "value")
+    best = _ranked_orders(training).where(F.col("rank") == 1).select(sr.KEY, "p", "d", "q").checkpoint()
+    models = arima.fit_chosen(hourly, "t", "value", best)
+    trained = training.groupBy(sr.KEY).agg(F.count(F.lit(1)).alias("n_train"))
     return write_table(trained.join(models, on=sr.KEY, how="left"), table_path(spark, "arima_models"))
 
 
@@ -202,25 +203,38 @@ def arima_hourly_models(spark: SparkSession, root: str) -> DataFrame:
     """The model fitted to each series' 2010-2020 hours: order, coefficients,
     error variance and likelihood; NULLs for a series without one."""
     level = F.col("const") / (1 - F.aggregate("ar", F.lit(0.0), lambda s, a: s + a))
-    models = _every_series(spark, root, _chosen_models(spark, root))
+    models = _every_series(spark, root, fitted_models(spark, repaired(spark, root)))
     return models.select(
         sr.KEY, "p", "d", "q", F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
         F.when(F.col("d") == 0, level).alias("mean"), "ar", "ma", "sigma2", "loglik", "aic", "bic",
     )
 
 
+def scored_year_arima(spark: SparkSession, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One-step-ahead forecasts on 2022 from each series' frozen hourly model,
+    written as a table, and the models."""
+    models = fitted_models(spark, hours)
+    test = hours.where((F.col("ts") >= F.lit(TEST_START)) & (F.col("ts") < F.lit(TEST_END)))
+    forecasts = arima.one_step_forecasts(test, models.where(F.col("p").isNotNull()))
+    return write_table(forecasts, table_path(spark, "arima_forecasts")), models
+
+
 def arima_forecasts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """One-step-ahead forecasts on 2022 from each series' frozen hourly model."""
-    models = _chosen_models(spark, root)
-    test = repaired(spark, root).where((F.col("ts") >= F.lit(TEST_START)) & (F.col("ts") < F.lit(TEST_END)))
-    return arima.one_step_forecasts(test, models.where(F.col("p").isNotNull())), models
+    """`scored_year_arima` of every raw series."""
+    return scored_year_arima(spark, repaired(spark, root))
+
+
+def arima_hourly_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The ARIMA forecast of every hour of 2022 beside the actual value, also for
+    the farms with long records; series without training hours have none."""
+    readings = raw_readings(spark, root).unionByName(read_table(spark, root, "farm_history"))
+    return scored_year_arima(spark, sr.repair_hourly(readings).checkpoint())[0]
 
 
 def arima_one_step_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Chosen order fitted on 2010-2020 hourly data, scored one step ahead on
     2022; NULLs for a series without such a model."""
     forecasts, models = arima_forecasts(spark, root)
-    forecasts = write_table(forecasts, table_path(spark, "arima_forecasts"))
     scores = models.select(sr.KEY, "p", "d", "q").join(fc.score_forecasts(forecasts, [sr.KEY]), on=sr.KEY)
     return _every_series(spark, root, scores).select(sr.KEY, "p", "d", "q", *fc.METRIC_COLUMNS)
 
@@ -239,7 +253,6 @@ def arima_residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Ljung-Box and Jarque-Bera tests of the ARIMA test-year residuals per
     series; their ACF and Q-Q points are written as tables beside it."""
     forecasts, _ = arima_forecasts(spark, root)
-    forecasts = forecasts.checkpoint(eager=True)
     errs = forecasts.select(sr.KEY, "ts", (F.col("actual") - F.col("forecast")).alias("e"))
     write_table(fc.autocorrelation(errs, "e", 40), table_path(spark, "arima_residual_acf"))
     write_table(fc.qq_points(forecasts), table_path(spark, "arima_residual_qq"))
@@ -250,11 +263,10 @@ def arima_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA one-step forecasts against 1-hour persistence on 2022, scored on
     the hours both models forecast: per series and model the MAE, the gain
     over persistence and the best and worst month."""
-    arima_rows, _ = arima_forecasts(spark, root)
-    arima_rows = arima_rows.select(sr.KEY, "ts", F.lit("arima").alias("model"), "actual", "forecast").checkpoint(
-        eager=True)
+    hours = repaired(spark, root)
+    arima_rows = scored_year_arima(spark, hours)[0].select(sr.KEY, "ts", F.lit("arima").alias("model"), "actual", "forecast")
     base = (
-        fc.persistence_forecasts(repaired(spark, root), fc.TEST_PERIODS, (1,))
+        fc.persistence_forecasts(hours, fc.TEST_PERIODS, (1,))
         .where(F.col("period") == "2022")
         .select(sr.KEY, "ts", F.lit("persistence").alias("model"), "actual", "forecast")
     )

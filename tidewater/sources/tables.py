@@ -24,8 +24,10 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+_READINGS = _struct(("series_id", _S), ("ts", _TS), ("value", T.DoubleType()), ("seq", T.LongType()))
 SCHEMAS: dict[str, T.StructType] = {
-    "farm_output": _struct(("series_id", _S), ("ts", _TS), ("value", T.DoubleType()), ("seq", T.LongType())),
+    "farm_output": _READINGS,
+    "farm_history": _READINGS,
     "sensor_frames": _struct(
         ("device_id", _S), ("seq", T.LongType()), ("ts", _TS), ("kind", _S), ("b0", T.IntegerType()),
         ("b1", T.IntegerType()), ("ok", T.BooleanType()), ("flash_ok", T.BooleanType()), ("gateway_id", _S),
