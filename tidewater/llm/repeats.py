@@ -10,12 +10,14 @@ lie in unique text.  So suffixes are sorted only where a repeat is possible:
    nearly all unique text.
 2. Around each other anchor lies its context: all 200-byte strings that hold
    it.  Equal contexts are repeats as a whole and are counted, not compared.
-3. The other contexts of an anchor meet in one task.  There a difference-cover
-   suffix array puts equal strings side by side, and comparing neighbours'
-   200-byte prefixes gives the repeated ones exactly.  An anchor with very many
-   contexts, as at the edge of a common passage, would overfill a task: there
-   each 200-byte string is counted by its hash instead.
-4. What was found is joined per text into maximal runs and cut out.
+3. A 200-byte string reaches at least 36 bytes beyond its anchor on one side.
+   So the other contexts meet by the anchor with the 36 bytes before it, and by
+   the anchor with the 36 bytes after it; most meet none.  A group that would
+   overfill a task, as at the edge of a common passage, is halved again in the
+   same way, down to single strings.
+4. In each group a difference-cover suffix array puts equal strings side by
+   side, and comparing neighbours' 200-byte prefixes gives the repeated ones exactly.
+5. What was found is joined per text into maximal runs and cut out.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ from tidewater.llm.text_arrays import Texts, WordHasher, chunks, mixed
 
 REPEAT = 200
 ANCHOR = 128
-SPAN = REPEAT - ANCHOR  # how far a repeat reaches beyond its anchor, on either side
+SPAN = REPEAT - ANCHOR  # how far a repeat reaches beyond its anchor, on both sides together
+HALF = SPAN // 2
 CONTEXTS_PER_GROUP = 6000
 
 
@@ -109,8 +112,9 @@ def anchored_texts(rows: DataFrame) -> DataFrame:
 
 
 def suspects(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``key``, ``text`` and ``places`` (anchor, position, digest of the context)
-    of the texts that hold ``repeated`` anchors, each text once."""
+    """``key``, ``text`` and ``places`` of the texts that hold ``repeated`` anchors,
+    each text once.  A place has its anchor, position and digest of the context,
+    and hashes of the anchor with the bytes ``left`` or ``right`` of it, if there are as many."""
     wanted = rows.sparkSession.sparkContext.broadcast(key_bitmap(repeated, "key"))
 
     def keyed() -> Callable[[pa.Array], list[pa.Array]]:
@@ -139,21 +143,32 @@ def suspects(rows: DataFrame, repeated: DataFrame) -> DataFrame:
                 for begin, end, (hashes, places) in zip(texts.starts[:-1], texts.starts[1:], find(texts), strict=True):
                     text, wanted_here = texts.data[begin:end], np.array(known[at], np.int64).view(np.uint64)
                     keep = np.isin(hashes, wanted_here)
+                    places = places[keep]
+                    whole = begin + places
+                    left = find.hasher.between(np.maximum(whole - HALF, 0), whole + ANCHOR).view(np.int64)
+                    right = find.hasher.between(whole, np.minimum(whole + ANCHOR + HALF, end)).view(np.int64)
+                    rows = zip(hashes[keep].view(np.int64).tolist(), places.tolist(), left.tolist(), right.tolist(), strict=True)
                     found.append(
                         [
-                            {"anchor": h, "at": p, "context": short_digest(context(text, p)[0].tobytes() + bytes([min(p, SPAN)]))}
-                            for h, p in zip(hashes[keep].view(np.int64).tolist(), places[keep].tolist(), strict=True)
+                            {
+                                "anchor": h,
+                                "at": p,
+                                "context": short_digest(context(text, p)[0].tobytes() + bytes([min(p, SPAN)])),
+                                "left": before if p >= HALF else None,
+                                "right": after if p + ANCHOR + HALF <= len(text) else None,
+                            }
+                            for h, p, before, after in rows
                         ]
                     )
                     at += 1
-            kind = pa.list_(pa.struct([("anchor", pa.int64()), ("at", pa.int64()), ("context", pa.int64())]))
+            kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("anchor", "at", "context", "left", "right")]))
             return [bodies, pa.array(found, kind)]
 
         return work
 
     texts = map_arrow(rows.select("utf8"), "utf8", {"key": "bigint", "text": "binary"}, keyed).where("key is not null")
     texts = texts.join(repeated, "key").dropDuplicates(["key"])
-    columns = {"text": "binary", "places": "array<struct<anchor: bigint, at: bigint, context: bigint>>"}
+    columns = {"text": "binary", "places": "array<struct<anchor: bigint, at: bigint, context: bigint, left: bigint, right: bigint>>"}
     return map_arrow(texts.select("key", F.struct("text", "known").alias("both")), "both", columns, placed)
 
 
@@ -197,26 +212,32 @@ def repeated_parts(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def repeated_strings(contexts: DataFrame) -> DataFrame:
-    """The same as `repeated_parts` for anchors with any number of contexts.
-
-    Each 200-byte string goes its own way by its hash, so no task has to hold
-    all contexts of an anchor.  Equal strings have the anchor at the same offset.
-    """
-    shift = F.explode(F.sequence(F.lit(0), F.octet_length("body") - REPEAT)).alias("shift")
-    strings = contexts.select("key", "anchor", "at", "begin", "body", shift).select(
-        "key",
-        "anchor",
-        "at",
-        (F.col("begin") + F.col("shift")).alias("begin"),
-        (F.col("at") - F.col("begin") - F.col("shift")).alias("offset"),
-        F.xxhash64(F.substring("body", F.col("shift") + 1, F.lit(REPEAT))).alias("string"),
+def trimmed(rows: DataFrame, source: str, offset: Column, size: Column) -> DataFrame:
+    """Cut ``body`` out of the bytes ``source``, which begin at ``offset`` and end at
+    ``size`` in their text: all 200-byte strings that reach at least ``before``
+    and ``after`` bytes beyond the anchor at ``at``.  Rows without any go."""
+    nearest = F.greatest("before", F.col("at") + REPEAT - size).alias("nearest")
+    farthest = F.least(SPAN - F.col("after"), F.col("at") - offset).alias("farthest")
+    begin, length = F.col("at") - F.col("farthest"), F.col("farthest") - F.col("nearest") + REPEAT
+    body = F.substring(source, (begin - offset + 1).cast("int"), length.cast("int"))
+    rows = rows.select("*", nearest, farthest).where("nearest <= farthest")
+    return rows.select("key", "at", "before", "after", "group", "kinds", begin.alias("begin"), body.alias("body"))
+
+
+def halved(contexts: DataFrame) -> DataFrame:
+    """Send each context to two smaller groups, one for strings that reach farther
+    back and one for those that reach farther on.  Contexts alone in a group go."""
+    more = F.ceil((SPAN - F.col("before") - F.col("after")) / 2)
+    sides = F.array(
+        F.struct((F.col("before") + more).alias("before"), "after"), F.struct("before", (F.col("after") + more).alias("after"))
     )
-    same, place = ["anchor", "offset", "string"], F.xxhash64("key", "begin")
-    places = strings.groupBy(*same).agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    twice = strings.join(places.where("low < high").select(*same), same, "left_semi")
-    parts = twice.groupBy("key", "at").agg(F.min("begin").alias("begin"), (F.max("begin") + REPEAT).alias("end"))
-    return parts.select("key", "begin", "end")
+    end = F.col("begin") + F.octet_length("body")
+    split = contexts.select("key", "at", "kinds", F.lit(0).alias("group"), F.col("begin").alias("from"), end.alias("to"), F.col("body").alias("wide"), F.inline(sides))
+    split = trimmed(split, "wide", F.col("from"), F.col("to"))
+    core = F.substring("body", (F.col("at") - F.col("before") - F.col("begin") + 1).cast("int"), (F.col("before") + F.col("after") + ANCHOR).cast("int"))
+    split = stored(split.withColumn("group", F.xxhash64(core, "before")).drop("kinds"), "halved-contexts")
+    sizes = split.groupBy("group", "before").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return stored(split.join(sizes, ["group", "before"]), "contexts")
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -224,32 +245,38 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     places = texts.select("key", F.octet_length("text").cast("long").alias("n"), F.explode("places").alias("p")).select(
         "key", "p.*", F.greatest(F.col("p.at") - SPAN, F.lit(0)).alias("begin"), F.least(F.col("p.at") + REPEAT, "n").alias("end")
     ).where(F.col("end") - F.col("begin") >= REPEAT)
-    kinds = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first"))
-    kinds = stored(kinds, "context-kinds")
+    first = F.min(F.struct("key", "at", "left", "right")).alias("first")
+    kinds = stored(places.groupBy("anchor", "context").agg(F.count("*").alias("n"), first), "context-kinds")
     whole = kinds.where("n > 1").select("anchor", "context")
-    equal = places.join(whole, ["anchor", "context"], "left_semi").select("key", "begin", "end")
-
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
-    many = (F.col("kinds") > CONTEXTS_PER_GROUP // 4).alias("many")
-    open_anchors = anchors.where("kinds > 1 and fewest = 1").select("anchor", many)
-    to_cut = kinds.join(open_anchors, "anchor").select("first.key", F.struct("anchor", "first.at", "many").alias("cut"))
-    to_cut = to_cut.groupBy("key").agg(F.collect_list("cut").alias("cuts"))  # bounded by the text
-    cut = texts.select("key", "text").join(to_cut, "key").select("key", "text", F.explode("cuts").alias("cut"))
-    begin = F.greatest(F.col("cut.at") - SPAN, F.lit(0))
-    bodies = cut.select(
-        "key",
-        "cut.*",
-        begin.alias("begin"),
-        F.substring("text", (begin + 1).cast("int"), (F.col("cut.at") + REPEAT - begin).cast("int")).alias("body"),
+    found = places.join(whole, ["anchor", "context"], "left_semi").select("key", "begin", "end")
+
+    none, half = F.lit(0).cast("long"), F.lit(HALF).cast("long")
+    sides = F.array(
+        F.struct(F.col("first.left").alias("group"), half.alias("before"), none.alias("after")),
+        F.struct(F.col("first.right").alias("group"), none.alias("before"), half.alias("after")),
     )
-    bodies = stored(bodies, "contexts")
-    few = bodies.where("not many")
-    n_groups = max(1, few.count() // CONTEXTS_PER_GROUP)
-    grouped = few.select("key", "begin", "body", F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).alias("group"))
-    found = grouped.groupBy("group").applyInPandas(
-        lambda group: repeated_parts(group), "key bigint, begin bigint, end bigint"
+    sides = kinds.select("n", "first.key", "first.at", F.inline(sides)).where("group is not null")
+    meet = sides.groupBy("group", "before").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
+    meet = meet.where("kinds > 1 and fewest = 1").drop("fewest")
+    to_cut = sides.join(meet, ["group", "before"]).groupBy("key").agg(  # bounded by the text
+        F.collect_list(F.struct("at", "before", "after", "group", "kinds")).alias("cuts")
     )
-    return equal.unionByName(found).unionByName(repeated_strings(bodies.where("many")))
+    cut = texts.select("key", "text").join(to_cut, "key").select("key", "text", F.inline("cuts"))
+    contexts = stored(trimmed(cut, "text", none, F.octet_length("text")), "contexts")
+    while True:
+        fit = contexts.where(F.col("kinds") <= CONTEXTS_PER_GROUP)
+        tasks = max(1, fit.count() // CONTEXTS_PER_GROUP)
+        bundles = fit.select("key", "begin", "body", F.pmod(F.xxhash64("group"), F.lit(tasks)).alias("bundle"))
+        parts = bundles.groupBy("bundle").applyInPandas(
+            lambda group: repeated_parts(group), "key bigint, begin bigint, end bigint"
+        )
+        found = found.unionByName(parts)
+        crowded = contexts.where(F.col("kinds") > CONTEXTS_PER_GROUP)
+        if crowded.isEmpty():
+            return found
+        single = F.col("before") + F.col("after") == SPAN  # such a group is one string in many places
+        found = found.unionByName(crowded.where(single).select("key", "begin", (F.col("begin") + REPEAT).alias("end")))
+        contexts = halved(crowded.where(~single))
 
 
 def cut_out(texts: DataFrame, runs: DataFrame) -> DataFrame:
