@@ -12,7 +12,8 @@ lie in unique text.  So suffixes are sorted only where a repeat is possible:
    it.  Equal contexts are repeats as a whole and are counted, not compared.
 3. A 200-byte string reaches at least 36 bytes beyond its anchor on one side.
    So the other contexts meet by the anchor with the 36 bytes before it, and by
-   the anchor with the 36 bytes after it; most meet none.  A group that would
+   the anchor with the 36 bytes after it.  What is equal there is again counted;
+   only the rest is compared.  A group that would
    overfill a task, as at the edge of a common passage, is halved again in the
    same way, down to single strings.
 4. In each group a difference-cover suffix array puts equal strings side by
@@ -42,6 +43,7 @@ ANCHOR = 128
 SPAN = REPEAT - ANCHOR  # how far a repeat reaches beyond its anchor, on both sides together
 HALF = SPAN // 2
 CONTEXTS_PER_GROUP = 6000
+PLACE = ("anchor", "at", "context", "back", "back_body", "on", "on_body")
 
 
 class AnchorFinder:
@@ -111,10 +113,25 @@ def anchored_texts(rows: DataFrame) -> DataFrame:
     return map_arrow(sized, "utf8", {"key": "bigint", "anchors": "array<struct<hash: bigint, again: boolean>>"}, build)
 
 
+def side_hashes(
+    hasher: WordHasher, begin: int, end: int, places: np.ndarray, before: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the 200-byte strings that reach ``before`` to ``before + HALF`` bytes
+    back from each anchor: a hash of what all of them hold, and one of all they
+    cover.  Both are 0 where the text, from ``begin`` to ``end``, has no such string."""
+    farthest = np.minimum(before + HALF, places)
+    nearest = np.maximum(before, places + REPEAT - (end - begin))
+    some, whole = nearest <= farthest, begin + places
+    core, body = np.zeros((2, len(places)), np.uint64)
+    core[some] = hasher.between(whole[some] - before, whole[some] + ANCHOR + HALF - before)
+    body[some] = hasher.between((whole - farthest)[some], (whole - nearest)[some] + REPEAT) ^ farthest[some].astype(np.uint64)
+    return core, body
+
+
 def suspects(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """``key``, ``text`` and ``places`` of the texts that hold ``repeated`` anchors,
     each text once.  A place has its anchor, position and digest of the context,
-    and hashes of the anchor with the bytes ``left`` or ``right`` of it, if there are as many."""
+    and `side_hashes` of its strings that reach farther back, and farther on."""
     wanted = rows.sparkSession.sparkContext.broadcast(key_bitmap(repeated, "key"))
 
     def keyed() -> Callable[[pa.Array], list[pa.Array]]:
@@ -144,31 +161,24 @@ def suspects(rows: DataFrame, repeated: DataFrame) -> DataFrame:
                     text, wanted_here = texts.data[begin:end], np.array(known[at], np.int64).view(np.uint64)
                     keep = np.isin(hashes, wanted_here)
                     places = places[keep]
-                    whole = begin + places
-                    left = find.hasher.between(np.maximum(whole - HALF, 0), whole + ANCHOR).view(np.int64)
-                    right = find.hasher.between(whole, np.minimum(whole + ANCHOR + HALF, end)).view(np.int64)
-                    rows = zip(hashes[keep].view(np.int64).tolist(), places.tolist(), left.tolist(), right.tolist(), strict=True)
+                    columns = [hashes[keep].view(np.int64).tolist(), places.tolist()]
+                    for before in (HALF, 0):
+                        columns += (h.view(np.int64).tolist() for h in side_hashes(find.hasher, begin, end, places, before))
                     found.append(
                         [
-                            {
-                                "anchor": h,
-                                "at": p,
-                                "context": short_digest(context(text, p)[0].tobytes() + bytes([min(p, SPAN)])),
-                                "left": before if p >= HALF else None,
-                                "right": after if p + ANCHOR + HALF <= len(text) else None,
-                            }
-                            for h, p, before, after in rows
+                            (h, p, short_digest(context(text, p)[0].tobytes() + bytes([min(p, SPAN)])), *sides)
+                            for h, p, *sides in zip(*columns, strict=True)
                         ]
                     )
                     at += 1
-            kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("anchor", "at", "context", "left", "right")]))
-            return [bodies, pa.array(found, kind)]
+            kind = pa.list_(pa.struct([(name, pa.int64()) for name in PLACE]))
+            return [bodies, pa.array([[dict(zip(PLACE, row, strict=True)) for row in rows] for rows in found], kind)]
 
         return work
 
     texts = map_arrow(rows.select("utf8"), "utf8", {"key": "bigint", "text": "binary"}, keyed).where("key is not null")
     texts = texts.join(repeated, "key").dropDuplicates(["key"])
-    columns = {"text": "binary", "places": "array<struct<anchor: bigint, at: bigint, context: bigint, left: bigint, right: bigint>>"}
+    columns = {"text": "binary", "places": f"array<struct<{', '.join(f'{name}: bigint' for name in PLACE)}>>"}
     return map_arrow(texts.select("key", F.struct("text", "known").alias("both")), "both", columns, placed)
 
 
@@ -245,24 +255,37 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     places = texts.select("key", F.octet_length("text").cast("long").alias("n"), F.explode("places").alias("p")).select(
         "key", "p.*", F.greatest(F.col("p.at") - SPAN, F.lit(0)).alias("begin"), F.least(F.col("p.at") + REPEAT, "n").alias("end")
     ).where(F.col("end") - F.col("begin") >= REPEAT)
-    first = F.min(F.struct("key", "at", "left", "right")).alias("first")
+    first = F.min(F.struct("key", "at", "back", "back_body", "on", "on_body")).alias("first")
     kinds = stored(places.groupBy("anchor", "context").agg(F.count("*").alias("n"), first), "context-kinds")
     whole = kinds.where("n > 1").select("anchor", "context")
     found = places.join(whole, ["anchor", "context"], "left_semi").select("key", "begin", "end")
 
     none, half = F.lit(0).cast("long"), F.lit(HALF).cast("long")
-    sides = F.array(
-        F.struct(F.col("first.left").alias("group"), half.alias("before"), none.alias("after")),
-        F.struct(F.col("first.right").alias("group"), none.alias("before"), half.alias("after")),
+    both = F.array(
+        F.struct(F.col("first.back").alias("group"), F.col("first.back_body").alias("covered"), half.alias("before"), none.alias("after")),
+        F.struct(F.col("first.on").alias("group"), F.col("first.on_body").alias("covered"), none.alias("before"), half.alias("after")),
+    )
+    halves = kinds.select("n", "first.key", "first.at", F.inline(both)).where("covered <> 0")
+    sides = halves.groupBy("group", "before", "after", "covered").agg(
+        F.sum("n").alias("n"), F.count("*").alias("contexts"), F.min(F.struct("key", "at")).alias("first")
     )
-    sides = kinds.select("n", "first.key", "first.at", F.inline(sides)).where("group is not null")
+    sides = stored(sides, "context-halves")
+    alike = sides.where("contexts > 1").select("group", "before", "covered")
+    alike = halves.where("n = 1").join(alike, ["group", "before", "covered"], "left_semi").select("key", "at", "before")
     meet = sides.groupBy("group", "before").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"))
     meet = meet.where("kinds > 1 and fewest = 1").drop("fewest")
+    sides = sides.select("first.*", "group", "before", "after")
     to_cut = sides.join(meet, ["group", "before"]).groupBy("key").agg(  # bounded by the text
         F.collect_list(F.struct("at", "before", "after", "group", "kinds")).alias("cuts")
     )
     cut = texts.select("key", "text").join(to_cut, "key").select("key", "text", F.inline("cuts"))
     contexts = stored(trimmed(cut, "text", none, F.octet_length("text")), "contexts")
+    alike = alike.join(texts.select("key", F.octet_length("text").cast("long").alias("size")), "key")
+    found = found.unionByName(alike.select(
+        "key",
+        (F.col("at") - F.least(F.col("before") + HALF, "at")).alias("begin"),
+        (F.col("at") - F.greatest("before", F.col("at") + REPEAT - F.col("size")) + REPEAT).alias("end"),
+    ))
     while True:
         fit = contexts.where(F.col("kinds") <= CONTEXTS_PER_GROUP)
         tasks = max(1, fit.count() // CONTEXTS_PER_GROUP)
