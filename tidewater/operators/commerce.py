@@ -284,8 +284,9 @@ def newest_orders(orders: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def normalize_documents(products: DataFrame) -> DataFrame:
-    """Declared document defaults applied, names trimmed of outer whitespace."""
+def normalize_documents(products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Declared document defaults applied, names trimmed of outer whitespace.
+    Columns named in ``also`` are kept as they are, here and below."""
     return products.select(
         "id",
         strip_space(F.col("name")).alias("name"),
@@ -296,10 +297,11 @@ def normalize_documents(products: DataFrame) -> DataFrame:
         F.coalesce(F.col("reviewCount"), F.lit(0)).alias("reviewCount"),
         F.coalesce(F.col("featured"), F.lit(False)).alias("featured"),
         F.coalesce(F.col("onSale"), F.lit(False)).alias("onSale"),
+        *also,
     )
 
 
-def normalize_users(users: DataFrame) -> DataFrame:
+def normalize_users(users: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per account with declared defaults applied: names and emails
     trimmed, emails in lower case, role 'user', counts 0 and cart quantities 1."""
     cart = F.transform(
@@ -308,7 +310,7 @@ def normalize_users(users: DataFrame) -> DataFrame:
             line["product"].alias("product"), F.coalesce(line["quantity"], F.lit(1)).alias("quantity")
         ),
     )
-    return distinct_users(users.select("id", "username", "email", "role", "orderCount", "totalSpent", "cart")).select(
+    return distinct_users(users.select("id", "username", "email", "role", "orderCount", "totalSpent", "cart", *also)).select(
         "id",
         strip_space(F.col("username")).alias("username"),
         F.lower(strip_space(F.col("email"))).alias("email"),
@@ -316,10 +318,11 @@ def normalize_users(users: DataFrame) -> DataFrame:
         F.coalesce(F.col("orderCount"), F.lit(0)).alias("orderCount"),
         F.coalesce(F.col("totalSpent"), F.lit(0).cast(MONEY)).alias("totalSpent"),
         cart.alias("cart"),
+        *also,
     )
 
 
-def normalize_orders(orders: DataFrame) -> DataFrame:
+def normalize_orders(orders: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Orders with open statuses 'pending' and a missing billing address taken from the shipping address."""
     return orders.select(
         "id",
@@ -330,6 +333,7 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
         F.coalesce(F.col("orderStatus"), F.lit("pending")).alias("orderStatus"),
         "shippingAddress",
         F.coalesce("billingAddress", "shippingAddress").alias("billingAddress"),
+        *also,
     )
 
 
