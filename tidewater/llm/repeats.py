@@ -13,9 +13,8 @@ lie in unique text.  So suffixes are sorted only where a repeat is possible:
 3. A 200-byte string reaches at least 36 bytes beyond its anchor on one side.
    So the other contexts meet by the anchor with the 36 bytes before it, and by
    the anchor with the 36 bytes after it.  What is equal there is again counted;
-   only the rest is compared.  A group that would
-   overfill a task, as at the edge of a common passage, is halved again in the
-   same way, down to single strings.
+   only the rest is compared.  A group that would overfill a task, as at the edge
+   of a common passage, is halved again in the same way, down to single strings.
 4. In each group a difference-cover suffix array puts equal strings side by
    side, and comparing neighbours' 200-byte prefixes gives the repeated ones exactly.
 5. What was found is joined per text into maximal runs and cut out.
@@ -42,7 +41,7 @@ REPEAT = 200
 ANCHOR = 128
 SPAN = REPEAT - ANCHOR  # how far a repeat reaches beyond its anchor, on both sides together
 HALF = SPAN // 2
-CONTEXTS_PER_GROUP = 6000
+CONTEXTS_PER_GROUP = 4000
 PLACE = ("anchor", "at", "context", "back", "back_body", "on", "on_body")
 
 
@@ -288,7 +287,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     ))
     while True:
         fit = contexts.where(F.col("kinds") <= CONTEXTS_PER_GROUP)
-        tasks = max(1, fit.count() // CONTEXTS_PER_GROUP)
+        tasks = max(1, 4 * fit.count() // CONTEXTS_PER_GROUP)  # small groups share one, a large one adds little to it
         bundles = fit.select("key", "begin", "body", F.pmod(F.xxhash64("group"), F.lit(tasks)).alias("bundle"))
         parts = bundles.groupBy("bundle").applyInPandas(
             lambda group: repeated_parts(group), "key bigint, begin bigint, end bigint"
