@@ -329,6 +329,25 @@ def _best_k(scan: DataFrame) -> DataFrame:
     )
 
 
+def compare_strength_models(points: DataFrame) -> DataFrame:
+    """Root mean square error of each mix's measured strengths under the default
+    constants and its own two fits; NULL for a fit the mix has too few points for."""
+    log_fit = calibrate_log(points).select("mix_id", "a", "b")
+    saturating_fit = calibrate_saturating(points).select("mix_id", "A", "k").withColumnRenamed("A", "limit")
+    m = F.col("maturity")
+    estimates = F.create_map(
+        F.lit("default"), tf.log_strength(m),
+        F.lit("log"), F.col("a") + F.col("b") * F.log(m),
+        F.lit("saturating"), F.col("limit") * (1 - F.exp(-F.col("k") * m)),
+    )
+    rows = points.join(log_fit, on="mix_id").join(saturating_fit, on="mix_id", how="left")
+    errors = rows.select("mix_id", "strength", F.explode(estimates).alias("model", "estimate"))
+    return errors.groupBy("mix_id", "model").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.sqrt(F.avg(F.pow(F.col("strength") - F.col("estimate"), 2))).alias("rmse"),
+    )
+
+
 def curve_points(points: DataFrame, fit: DataFrame, n: int = 200, stretch: float = 2.5) -> DataFrame:
     """``n`` evenly spaced maturities from the smallest observed to ``stretch``
     times the largest, with the unclamped fitted log strength."""

@@ -72,6 +72,11 @@ def calibrate_saturating_strength(spark: SparkSession, root: str) -> DataFrame:
     return tm.calibrate_saturating(_points(spark, root).checkpoint(eager=True))
 
 
+def strength_model_check(spark: SparkSession, root: str) -> DataFrame:
+    """How far each strength model lies from the cylinders measured in the lab, per mix."""
+    return tm.compare_strength_models(_points(spark, root).checkpoint(eager=True))
+
+
 def strength_curve_points(spark: SparkSession, root: str) -> DataFrame:
     """Two hundred points of each mix's fitted log strength curve."""
     pts = _points(spark, root).checkpoint(eager=True)
