@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from math import log, sqrt
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -42,18 +45,32 @@ def test_toxic_words_are_found_and_shown(spark):
     assert len(odd) == len(odd_texts()) and all(0 <= r.score <= 1 for r in odd)
 
 
-def test_block_search_equals_scoring_all_examples(spark):
-    docs, labels = made_up_labels(spark)
-    index = toxicity.build_index(docs, labels, F.lit(True))
-    assert len(index.terms) > 1
-    dense = np.zeros((len(index.terms), len(index.labels)))
-    for t in range(len(index.terms)):
-        part = slice(index.slices[t, 0], index.slices[t, -1])
-        dense[t, index.postings[part]] = index.values[part]
-    terms, weights = np.array([0, 1]), np.array([0.6, 0.8])
-    best, scores = toxicity.nearest(index, terms, weights)
-    every = weights @ dense[terms]
-    assert np.allclose(scores, np.sort(every)[::-1][: len(scores)]) and np.allclose(every[best], scores)
+def test_nearest_examples_equal_plain_cosines_over_all_words(spark):
+    docs, labels = made_up_labels(spark, 400)
+    index = toxicity.build_index(docs, labels, F.col("doc_id") % 3 != 1)
+    texts = {r.doc_id: Counter(re.findall(r"[^\s.,;:!?]+", r.text.lower())) for r in docs.select("doc_id", "text").collect()}
+    toxic = {r.doc_id: r.toxic for r in labels.collect()}
+    examples = [i for i in texts if i % 3 != 1]
+    held = Counter(word for words in texts.values() for word in words)
+
+    def told(word):  # likelihood ratio of the word's counts, from the four cells of their table
+        cells = Counter((toxic[i], word in texts[i]) for i in examples)
+        sides = [sum(n for cell, n in cells.items() if cell[k] == v) for k, v in ((0, 0), (0, 1), (1, False), (1, True))]
+        return 2 * sum(n * log(n * len(examples) / sides[y] / sides[2 + has]) for (y, has), n in cells.items())
+
+    weigh = {w: log(1 + len(texts) / held[w]) * sqrt(max(told(w), 0)) for w in {w for i in examples for w in texts[i]}}
+
+    def vector(words):
+        raw = {w: (1 + log(n)) * weigh[w] for w, n in words.items() if w in weigh}
+        length = sqrt(sum(v * v for v in raw.values()))
+        return {w: v / length for w, v in raw.items()}
+
+    known = {i: vector(texts[i]) for i in examples}
+    for row in toxicity.score_toxicity(docs, index, evidence=5).where("doc_id % 3 = 1").collect():
+        own = vector(texts[row.doc_id])
+        cosines = {i: sum(v * own.get(w, 0) for w, v in known[i].items()) for i in examples}
+        assert np.allclose([e.likeness for e in row.evidence], sorted(cosines.values(), reverse=True)[:5], atol=1e-6)
+        assert np.allclose([e.likeness for e in row.evidence], [cosines[e.doc_id] for e in row.evidence], atol=1e-6)
 
 
 def test_models_without_labels(spark):

@@ -1,10 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over a small vocabulary: words and word beginnings
-that tell toxic from other examples apart.  The labelled examples lie in a
-block-max inverted index; a text's nearest ones by cosine are found exactly,
-leaving out blocks that can't hold any.  Their votes, weighted by likeness,
-are turned into probabilities by how such votes came out among the examples.
+Texts are TF-IDF vectors over all words of the labelled examples, each word
+scaled by how much it tells about the label.  The examples lie in a block-max
+inverted index; a text's nearest ones by cosine are found exactly, leaving out
+blocks that can't hold any.  Their votes, weighted by likeness, are turned into
+probabilities by how such votes came out among the examples.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,101 +24,94 @@ from tidewater.llm.labelled import class_sizes, training_sample
 from tidewater.llm.text_arrays import SPACE_BYTES, Texts, WordHasher, chunks
 
 PER_CLASS = 3000
-MAX_TERMS = 4000
-MIN_TOXIC_EXAMPLES = 3
-MIN_LIFT = 12.0
-BEGINNINGS = (4, 5, 6, 7, 8)
 BLOCK = 64
+FIRST_BLOCKS = 4
 NEIGHBOURS = 25
 PRIOR_VOTES = 0.5
 BINS = 10
 SEPARATORS = SPACE_BYTES + b".,;:!?()\"'|*#$%&<>[]{}"
 
 
-class TermHasher:
-    """Hashes of a chunk's words and of their first bytes, with the text of each."""
+def word_hasher() -> WordHasher:
+    return WordHasher(fold_case=True, separators=SEPARATORS)
 
-    def __init__(self):
-        self.hasher = WordHasher(fold_case=True, separators=SEPARATORS)
 
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = self.hasher(texts)
-        row = np.repeat(np.arange(len(texts.starts) - 1), np.diff(words.starts))
-        hashes, rows = [words.hashes], [row]
-        for size in BEGINNINGS:
-            longer = words.end - words.begin > size
-            begin = words.begin[longer]
-            hashes.append(self.hasher.between(begin, begin + size) ^ np.uint64(size))
-            rows.append(row[longer])
-        return np.concatenate(hashes), np.concatenate(rows)
-
-
-class Vocabulary:
-    """Looks up term hashes in a small sorted vocabulary."""
-
-    def __init__(self, terms: np.ndarray):
-        self.terms = terms
-        self.maybe = np.zeros(1 << 18, bool)
-        self.maybe[terms & np.uint64((1 << 18) - 1)] = True
-        self.hash = TermHasher()
-
-    def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, term, occurrences), sorted by text and term."""
-        hashes, rows = self.hash(texts)
-        near = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 18) - 1)])
-        hashes, rows = hashes[near], rows[near]
-        at = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
-        hit = self.terms[at] == hashes if len(self.terms) else np.zeros(0, bool)
-        key, n = np.unique(rows[hit] * MAX_TERMS + at[hit], return_counts=True)
-        return key // MAX_TERMS, key % MAX_TERMS, n
+def word_counts(texts: Texts, hasher: WordHasher, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, term, occurrences), sorted by text and term.  Terms are places in
+    the sorted ``terms``, other words are left out; without ``terms`` they are hashes."""
+    words = hasher(texts)
+    row, hashes = np.repeat(np.arange(len(texts.starts) - 1), np.diff(words.starts)), words.hashes
+    known = np.unique(hashes) if terms is None else terms
+    if not len(known):
+        return row[:0], row[:0], row[:0]
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hit = known[at] == hashes
+    key, n = np.unique(row[hit] * len(known) + at[hit], return_counts=True)
+    term = key % len(known)
+    return key // len(known), known[term] if terms is None else term, n
 
 
 class Index(NamedTuple):
-    """Labelled examples for exact search.  ``weights`` holds their unit vectors
-    by term and example, cut into blocks of examples whose largest weight per
-    term is in ``largest``."""
+    """Labelled examples for exact search.  A posting is an example and the weight
+    of a term in its unit vector.  Postings lie by term and example; those of one
+    term in one block of examples form a run, known by its largest weight."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray  # of each term, before a text's vector is made a unit vector
     labels: np.ndarray
-    votes: np.ndarray  # what one example stands for
+    stands_for: np.ndarray  # how many labels of the table one example stands for
     ids: np.ndarray
-    postings: np.ndarray  # examples by term and block
-    values: np.ndarray  # their weights
-    slices: np.ndarray  # term, block -> where its postings begin
-    largest: np.ndarray  # term, block -> largest weight
+    examples: np.ndarray  # of each posting
+    values: np.ndarray
+    runs: np.ndarray  # term -> its first run
+    begins: np.ndarray  # run -> its first posting
+    blocks: np.ndarray  # run -> its block
+    largest: np.ndarray  # run -> largest weight
     bins: np.ndarray  # vote share -> probability; last: no term at all
 
 
-def unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weight = (1 + np.log(counts)) * idf
+def unit(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    weight = (1 + np.log(counts)) * weights
     return weight / np.sqrt((weight**2).sum())
 
 
+def spread(begins: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from ``begins[i]`` to ``begins[i + 1]`` for each i of ``at``, and which i each belongs to."""
+    sizes = begins[at + 1] - begins[at]
+    owner = np.repeat(np.arange(len(at)), sizes)
+    return np.arange(len(owner)) + (begins[at] - np.cumsum(sizes) + sizes)[owner], owner
+
+
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The examples most like a text and their cosines, best first."""
-    bounds = weights @ index.largest[terms]
+    """The examples most like a text and their cosines, best first.
+
+    Blocks are scored by falling bound, ever more at a time, until no other can
+    hold a better example than those found.
+    """
+    runs, owner = spread(index.runs, terms)
+    block, weight = index.blocks[runs], weights[owner]
+    bounds = np.bincount(block, weight * index.largest[runs]) * (1 + 1e-9)  # sums may round differently
+    order = np.argsort(-bounds, kind="stable")
     best, scores = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bounds, kind="stable"):
-        if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] <= scores[-1]:
-            break
-        sums = np.zeros(BLOCK)
-        for term, weight in zip(terms, weights, strict=True):
-            part = slice(index.slices[term, block], index.slices[term, block + 1])
-            sums[index.postings[part] - block * BLOCK] += weight * index.values[part]
-        if skip // BLOCK == block:
-            sums[skip % BLOCK] = 0
+    at, step = 0, FIRST_BLOCKS
+    while at < len(order) and bounds[order[at]] > 0 and (len(best) < NEIGHBOURS or bounds[order[at]] >= scores[-1]):
+        chosen = np.zeros(len(bounds), bool)
+        chosen[order[at : at + step]] = True
+        near = np.flatnonzero(chosen[block])
+        postings, run = spread(index.begins, runs[near])
+        sums = np.bincount(index.examples[postings], weight[near][run] * index.values[postings])
+        sums[skip : skip + 1] = 0
         found = np.flatnonzero(sums)
-        best, scores = np.concatenate([best, found + block * BLOCK]), np.concatenate([scores, sums[found]])
+        best, scores = np.concatenate([best, found]), np.concatenate([scores, sums[found]])
         keep = np.lexsort((best, -scores))[:NEIGHBOURS]
         best, scores = best[keep], scores[keep]
+        at, step = at + step, 2 * step
     return best, np.minimum(scores, 1.0)
 
 
 def vote(index: Index, examples: np.ndarray, likeness: np.ndarray) -> int:
     """Bin of the toxic share of the neighbours' votes."""
-    votes = index.votes[examples] * likeness
-    share = (votes @ index.labels[examples]) / (votes.sum() + PRIOR_VOTES)
+    share = (likeness @ index.labels[examples]) / (likeness.sum() + PRIOR_VOTES)
     return min(int(share * BINS), BINS - 1)
 
 
@@ -132,56 +126,55 @@ def rising(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.repeat([hit / total for hit, total, _ in pools], [width for *_, width in pools])
 
 
-def choose_terms(sample: DataFrame, sizes: tuple[int, int]) -> np.ndarray:
-    """Terms several toxic examples share, and a far smaller part of the others.
-    Only the chosen ones come to the driver."""
-    terms = distinct_terms(sample).select("y", F.explode("terms").alias("term"))
-    counted = terms.groupBy("term").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("others"))
-    lift = F.col("toxic") / max(sizes[1], 1) / ((F.col("others") + 1) / max(sizes[0], 1))
-    good = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
-    best = good.orderBy((lift * F.col("toxic")).desc(), "term").limit(MAX_TERMS).select("term").collect()
-    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
+def information(toxic: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How much it tells about an example's label whether it holds a term: the
+    likelihood-ratio statistic of the term's counts in toxic and other examples."""
+    total = np.zeros(len(toxic))
+    held = toxic + others
+    for of_label, size in ((others, sizes[0]), (toxic, sizes[1])):
+        for seen, expected in ((of_label, held * size / sizes.sum()), (size - of_label, (sizes.sum() - held) * size / sizes.sum())):
+            total += np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
+    return np.maximum(2 * total, 0)
 
 
-def distinct_terms(sample: DataFrame) -> DataFrame:
-    """Add ``terms``, the distinct term hashes of each text."""
+def example_terms(sample: DataFrame) -> DataFrame:
+    """``doc_id``, ``y``, and the ``term`` hashes of each text with their counts ``n``."""
 
     def build() -> Callable[[pa.Array], list[pa.Array]]:
-        hashed = TermHasher()
+        hasher = word_hasher()
 
-        def each(column: pa.Array) -> Iterator[np.ndarray]:
+        def work(column: pa.Array) -> list[pa.Array]:
+            terms, counts = [], []
             for texts in chunks(column):
-                hashes, rows = hashed(texts)
-                order = np.argsort(rows, kind="stable")
-                cuts = np.searchsorted(rows[order], np.arange(1, len(texts.starts) - 1))
-                yield from (np.unique(part).view(np.int64) for part in np.split(hashes[order], cuts))
-
-        return lambda column: [pa.array(list(each(column)), pa.list_(pa.int64()))]
-
-    return map_arrow(sample.withColumn("_utf8", F.encode("text", "UTF-8")), "_utf8", {"terms": "array<bigint>"}, build)
+                row, term, n = word_counts(texts, hasher)
+                cuts = np.searchsorted(row, np.arange(1, len(texts.starts) - 1))
+                terms += np.split(term.view(np.int64), cuts)
+                counts += np.split(n, cuts)
+            return [pa.array(part, pa.list_(pa.int64())) for part in (terms, counts)]
 
+        return work
 
-def term_counts(docs: DataFrame, terms: np.ndarray, each: bool) -> DataFrame:
-    """Occurrences of vocabulary terms: ``found`` by text, or with ``each`` false
-    ``found`` as the number of texts with each term, a few rows per task."""
-    sent = docs.sparkSession.sparkContext.broadcast(terms)
+    utf8 = sample.select("doc_id", "y", F.encode("text", "UTF-8").alias("utf8"))
+    return map_arrow(utf8, "utf8", {"term": "array<bigint>", "n": "array<bigint>"}, build)
 
-    def build() -> Callable[[pa.Array], list[pa.Array]]:
-        vocabulary = Vocabulary(sent.value)
 
-        def work(column: pa.Array) -> list[pa.Array]:
-            rows = []
-            for texts in chunks(column):
-                row, term, n = vocabulary.counts(texts)
-                cuts = np.searchsorted(row, np.arange(1, len(texts.starts) - 1))
-                rows += list(np.split(np.stack([term, n], 1), cuts))
-            return [pa.array([r[:, k].astype(np.int32) for r in rows], pa.list_(pa.int32())) for k in (0, 1)]
+def document_frequencies(rows: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Number of texts that hold each term; every task adds up its own first."""
+    sent = rows.sparkSession.sparkContext.broadcast(terms)
 
-        return work
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = word_hasher(), np.zeros(len(sent.value), np.int64)
+        for batch in batches:
+            for texts in chunks(batch.column(0)):
+                total += np.bincount(word_counts(texts, hasher, sent.value)[1], minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.record_batch({"term": held, "n": total[held]})
 
-    utf8 = docs.withColumn("_utf8", F.encode("text", "UTF-8"))
-    found = map_arrow(utf8, "_utf8", {"term": "array<int>", "n": "array<int>"}, build)
-    return found if each else found.select(F.explode("term").alias("term")).groupBy("term").count()
+    counted = rows.select(F.encode("text", "UTF-8").alias("utf8")).mapInArrow(count, "term bigint, n bigint")
+    found = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # one row per term of the examples
+    frequency = np.zeros(len(terms))
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    return frequency
 
 
 def build_index(
@@ -189,54 +182,59 @@ def build_index(
 ) -> Index:
     """Index at most ``per_class`` labelled examples of each label, among the labels that ``use`` admits.
 
-    Document frequencies are counted over all of ``docs``.
+    Every word of the examples is a term.  It weighs its inverse document
+    frequency over all of ``docs``, times the root of its `information`.  Words
+    no example holds, or that tell nothing about the label, weigh nothing.
     """
     rows = id_and_text(docs)
     sample = stored(training_sample(rows, labels, label, use, per_class), "toxicity-examples")
-    known = sorted(sample.select("doc_id", "y").collect())
-    y = np.array([row.y for row in known], np.int64)
-    terms = choose_terms(sample, tuple(np.bincount(y, minlength=2).tolist()))
-
-    frequency = np.zeros(len(terms))
-    for term, n in term_counts(rows.select("text"), terms, each=False).collect():  # one row per vocabulary term
-        frequency[term] = n
-    idf = np.log1p(rows.count() / np.maximum(frequency, 1))
-
-    counted = term_counts(sample, terms, each=True).select("doc_id", "term", "n").collect()
-    texts = {row.doc_id: (np.array(row.term, np.int64), np.array(row.n, np.int64)) for row in counted}
-    blocks = -(-len(y) // BLOCK)
-    entries = [
-        np.stack([t, np.full(len(t), k), unit(n, idf[t])], 1)
-        for k, (t, n) in enumerate(texts[row.doc_id] for row in known)
-        if len(t)
-    ]
-    entry = np.concatenate([np.zeros((0, 3)), *entries])
-    entry = entry[np.lexsort((entry[:, 1], entry[:, 0]))]
-    term, example = entry[:, 0].astype(np.int64), entry[:, 1].astype(np.int64)
-    place = term * blocks + example // BLOCK
-    largest = np.zeros(len(terms) * blocks)
-    np.maximum.at(largest, place, entry[:, 2])
-    begins = np.searchsorted(place, np.arange(len(terms) * blocks + 1))
-    slices = begins[np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)]
-    sizes = class_sizes(labels, label, use)
-    stands_for = np.array(sizes) / np.maximum(np.bincount(y, minlength=2), 1)
-    stands_for = stands_for / max(stands_for.max(), 1e-9)
+    known = example_terms(sample).toArrow().sort_by("doc_id")
+    ids, y = np.array(known["doc_id"].to_pylist()), known["y"].to_numpy().astype(np.int64)
+    sizes = np.bincount(y, minlength=2)
+    example = np.repeat(np.arange(len(y)), pc.list_value_length(known["term"]).to_numpy())
+    hashes = pc.list_flatten(known["term"]).to_numpy().view(np.uint64)
+    n = pc.list_flatten(known["n"]).to_numpy()
+
+    terms, term = np.unique(hashes, return_inverse=True)
+    toxic = np.bincount(term, y[example], len(terms))
+    told = information(toxic, np.bincount(term, minlength=len(terms)) - toxic, sizes)
+    weights = np.log1p(rows.count() / np.maximum(document_frequencies(rows, terms), 1)) * np.sqrt(told)
+    some = weights > 1e-6
+    keep = some[term]
+    terms, weights = terms[some], weights[some]
+    example, term, n = example[keep], (np.cumsum(some) - 1)[term[keep]], n[keep]
+    values = (1 + np.log(n)) * weights[term]
+    values /= np.sqrt(np.bincount(example, values**2, len(y)))[example]
+
+    # Examples with the same leading term go side by side, which keeps the bounds of their blocks low.
+    lead = np.full(len(y), -1)
+    rising_value = np.argsort(values, kind="stable")
+    lead[example[rising_value]] = term[rising_value]
+    order = np.lexsort((lead, y))
+    example = np.argsort(order)[example]
+    by_term = np.lexsort((example, term))
+    example, term, values, n = example[by_term], term[by_term], values[by_term], n[by_term]
+    blocks = len(y) // BLOCK + 1
+    places, begins = np.unique(term * blocks + example // BLOCK, return_index=True)
+    stands_for = np.array(class_sizes(labels, label, use)) / np.maximum(sizes, 1)
     index = Index(
-        terms, idf, y, stands_for[y], np.array([row.doc_id for row in known]), example, entry[:, 2], slices,
-        largest.reshape(len(terms), blocks), np.zeros(BINS + 1),
+        terms, weights, y[order], (stands_for / max(stands_for.max(), 1e-9))[y[order]], ids[order], example, values,
+        np.searchsorted(places // blocks, np.arange(len(terms) + 1)), np.append(begins, len(values)), places % blocks,
+        np.maximum.reduceat(values, begins) if len(begins) else values, np.zeros(BINS + 1),
     )
-    return index._replace(bins=calibrate(index, [texts[i] for i in index.ids]))
+    by_example = np.argsort(example, kind="stable")
+    cuts = np.searchsorted(example[by_example], np.arange(1, len(y)))
+    texts = zip(np.split(term[by_example], cuts), np.split(values[by_example], cuts), strict=True)
+    return index._replace(bins=calibrate(index, list(texts)[: len(y)]))
 
 
 def calibrate(index: Index, examples: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Share of toxic examples by the bin their neighbours' votes put them in, each example left out in turn."""
     hits, totals = np.full(BINS + 1, 0.05), np.full(BINS + 1, 0.5)
-    for k, (terms, n) in enumerate(examples):
-        place = BINS
-        if len(terms):
-            place = vote(index, *nearest(index, terms, unit(n, index.idf[terms]), skip=k))
-        hits[place] += index.votes[k] * index.labels[k]
-        totals[place] += index.votes[k]
+    for k, (terms, weights) in enumerate(examples):
+        place = vote(index, *nearest(index, terms, weights, skip=k)) if len(terms) else BINS
+        hits[place] += index.stands_for[k] * index.labels[k]
+        totals[place] += index.stands_for[k]
     return np.concatenate([rising(hits[:BINS], totals[:BINS]), hits[BINS:] / totals[BINS:]])
 
 
@@ -244,34 +242,27 @@ def score_toxicity(docs: DataFrame, index: Index, evidence: int = 3) -> DataFram
     """Score every whole text: ``doc_id``, ``score`` (probability of being
     toxic) and ``evidence`` (the nearest examples, with their likeness).
 
-    A text without any vocabulary term, such as an empty or null one, has no
-    evidence and gets the share of toxic ones among such examples.
+    A text without any word of the examples, such as an empty or null one, has
+    no evidence and gets the share of toxic ones among such examples.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(index))  # bounded by per_class and MAX_TERMS
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(index))  # bounded by the examples
     kind = docs.schema["doc_id"].dataType.simpleString()
     pair = pa.struct([("doc_id", pa.from_numpy_dtype(index.ids.dtype) if len(index.ids) else pa.int64()), ("likeness", pa.float64())])
 
     def build() -> Callable[[pa.Array], list[pa.Array]]:
-        own = Index(*sent.value)
-        vocabulary, known = Vocabulary(own.terms), {}
+        own, hasher = Index(*sent.value), word_hasher()
 
         def judge(terms: np.ndarray, n: np.ndarray) -> tuple[float, list[dict]]:
             if not len(terms):
                 return own.bins[BINS], []
-            key = (terms.tobytes(), n.tobytes())
-            if key not in known:
-                if len(known) > 50_000:
-                    known.clear()
-                examples, likeness = nearest(own, terms, unit(n, own.idf[terms]))
-                best = zip(own.ids[examples[:evidence]].tolist(), likeness[:evidence].tolist(), strict=True)
-                shown = [{"doc_id": i, "likeness": s} for i, s in best]
-                known[key] = own.bins[vote(own, examples, likeness)], shown
-            return known[key]
+            examples, likeness = nearest(own, terms, unit(n, own.weights[terms]))
+            best = zip(own.ids[examples[:evidence]].tolist(), likeness[:evidence].tolist(), strict=True)
+            return own.bins[vote(own, examples, likeness)], [{"doc_id": i, "likeness": s} for i, s in best]
 
         def work(column: pa.Array) -> list[pa.Array]:
             found = []
             for texts in chunks(column):
-                row, term, n = vocabulary.counts(texts)
+                row, term, n = word_counts(texts, hasher, own.terms)
                 cuts = np.searchsorted(row, np.arange(len(texts.starts)))
                 found += [judge(term[a:b], n[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             return [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pair))]
