@@ -24,8 +24,9 @@ from tidewater.llm.labelled import class_sizes, training_sample
 from tidewater.llm.text_arrays import SPACE_BYTES, Texts, WordHasher, chunks
 
 PER_CLASS = 3000
-BLOCK = 64
-FIRST_BLOCKS = 4
+BLOCK = 256
+COMMON = 512
+TEXTS_AT_ONCE = 64
 NEIGHBOURS = 25
 PRIOR_VOTES = 0.5
 BINS = 10
@@ -54,7 +55,8 @@ def word_counts(texts: Texts, hasher: WordHasher, terms: np.ndarray | None = Non
 class Index(NamedTuple):
     """Labelled examples for exact search.  A posting is an example and the weight
     of a term in its unit vector.  Postings lie by term and example; those of one
-    term in one block of examples form a run, known by its largest weight."""
+    term in one block of examples form a run, known by its largest weight.  The
+    `COMMON` longest lists are rows of a matrix instead, with all examples."""
 
     terms: np.ndarray
     weights: np.ndarray  # of each term, before a text's vector is made a unit vector
@@ -67,6 +69,8 @@ class Index(NamedTuple):
     begins: np.ndarray  # run -> its first posting
     blocks: np.ndarray  # run -> its block
     largest: np.ndarray  # run -> largest weight
+    common: np.ndarray  # term -> its row in the matrix, or -1
+    matrix: np.ndarray
     bins: np.ndarray  # vote share -> probability; last: no term at all
 
 
@@ -82,26 +86,32 @@ def spread(begins: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(owner)) + (begins[at] - np.cumsum(sizes) + sizes)[owner], owner
 
 
-def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    index: Index, terms: np.ndarray, weights: np.ndarray, known: np.ndarray, skip: int = -1
+) -> tuple[np.ndarray, np.ndarray]:
     """The examples most like a text and their cosines, best first.
 
-    Blocks are scored by falling bound, ever more at a time, until no other can
-    hold a better example than those found.
+    ``known`` is what common terms add to each example's cosine.  Blocks are
+    scored by falling bound, ever more at a time, until no other can hold a
+    better example than those found.
     """
     runs, owner = spread(index.runs, terms)
     block, weight = index.blocks[runs], weights[owner]
-    bounds = np.bincount(block, weight * index.largest[runs]) * (1 + 1e-9)  # sums may round differently
+    edges = np.arange(0, len(known), BLOCK)
+    bounds = np.maximum.reduceat(known, edges) + np.bincount(block, weight * index.largest[runs], len(edges))
+    bounds *= 1 + 1e-9  # sums may round differently
     order = np.argsort(-bounds, kind="stable")
     best, scores = np.zeros(0, np.int64), np.zeros(0)
-    at, step = 0, FIRST_BLOCKS
+    at, step = 0, 1
     while at < len(order) and bounds[order[at]] > 0 and (len(best) < NEIGHBOURS or bounds[order[at]] >= scores[-1]):
-        chosen = np.zeros(len(bounds), bool)
+        chosen = np.zeros(len(edges), bool)
         chosen[order[at : at + step]] = True
         near = np.flatnonzero(chosen[block])
         postings, run = spread(index.begins, runs[near])
-        sums = np.bincount(index.examples[postings], weight[near][run] * index.values[postings])
-        sums[skip : skip + 1] = 0
-        found = np.flatnonzero(sums)
+        sums = known + np.bincount(index.examples[postings], weight[near][run] * index.values[postings], len(known))
+        if skip >= 0:
+            sums[skip] = 0
+        found = np.flatnonzero((sums > 0) & np.repeat(chosen, BLOCK)[: len(sums)])
         best, scores = np.concatenate([best, found]), np.concatenate([scores, sums[found]])
         keep = np.lexsort((best, -scores))[:NEIGHBOURS]
         best, scores = best[keep], scores[keep]
@@ -109,6 +119,22 @@ def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, skip: int = -1
     return best, np.minimum(scores, 1.0)
 
 
+def nearest_to_each(
+    index: Index, texts: list[tuple[np.ndarray, np.ndarray]], examples: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`nearest` of each text, given as terms and weights.  With ``examples``
+    the texts are those of the index, in order, and none finds itself."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts[at : at + TEXTS_AT_ONCE]
+        shares = np.zeros((len(part), len(index.matrix)))
+        for k, (terms, weights) in enumerate(part):
+            row = index.common[terms]
+            shares[k, row[row >= 0]] = weights[row >= 0]
+        for k, known in enumerate(shares @ index.matrix):
+            none = not len(part[k][0])
+            yield (np.zeros(0, np.int64), np.zeros(0)) if none else nearest(index, *part[k], known, at + k if examples else -1)
+
+
 def vote(index: Index, examples: np.ndarray, likeness: np.ndarray) -> int:
     """Bin of the toxic share of the neighbours' votes."""
     share = (likeness @ index.labels[examples]) / (likeness.sum() + PRIOR_VOTES)
@@ -213,26 +239,33 @@ def build_index(
     order = np.lexsort((lead, y))
     example = np.argsort(order)[example]
     by_term = np.lexsort((example, term))
-    example, term, values, n = example[by_term], term[by_term], values[by_term], n[by_term]
+    example, term, values = example[by_term], term[by_term], values[by_term]
+    by_example = np.argsort(example, kind="stable")
+    cuts = np.searchsorted(example[by_example], np.arange(1, len(y)))
+    texts = list(zip(np.split(term[by_example], cuts), np.split(values[by_example], cuts), strict=True))[: len(y)]
+
+    common = np.full(len(terms), -1)
+    longest = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON]
+    common[longest] = np.arange(len(longest))
+    matrix, listed = np.zeros((len(longest), len(y))), common[term] < 0
+    matrix[common[term[~listed]], example[~listed]] = values[~listed]
+    example, term, values = example[listed], term[listed], values[listed]
     blocks = len(y) // BLOCK + 1
     places, begins = np.unique(term * blocks + example // BLOCK, return_index=True)
     stands_for = np.array(class_sizes(labels, label, use)) / np.maximum(sizes, 1)
     index = Index(
         terms, weights, y[order], (stands_for / max(stands_for.max(), 1e-9))[y[order]], ids[order], example, values,
         np.searchsorted(places // blocks, np.arange(len(terms) + 1)), np.append(begins, len(values)), places % blocks,
-        np.maximum.reduceat(values, begins) if len(begins) else values, np.zeros(BINS + 1),
+        np.maximum.reduceat(values, begins) if len(begins) else values, common, matrix, np.zeros(BINS + 1),
     )
-    by_example = np.argsort(example, kind="stable")
-    cuts = np.searchsorted(example[by_example], np.arange(1, len(y)))
-    texts = zip(np.split(term[by_example], cuts), np.split(values[by_example], cuts), strict=True)
-    return index._replace(bins=calibrate(index, list(texts)[: len(y)]))
+    return index._replace(bins=calibrate(index, texts))
 
 
 def calibrate(index: Index, examples: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Share of toxic examples by the bin their neighbours' votes put them in, each example left out in turn."""
     hits, totals = np.full(BINS + 1, 0.05), np.full(BINS + 1, 0.5)
-    for k, (terms, weights) in enumerate(examples):
-        place = vote(index, *nearest(index, terms, weights, skip=k)) if len(terms) else BINS
+    for k, found in enumerate(nearest_to_each(index, examples, examples=True)):
+        place = vote(index, *found) if len(examples[k][0]) else BINS
         hits[place] += index.stands_for[k] * index.labels[k]
         totals[place] += index.stands_for[k]
     return np.concatenate([rising(hits[:BINS], totals[:BINS]), hits[BINS:] / totals[BINS:]])
@@ -252,20 +285,18 @@ def score_toxicity(docs: DataFrame, index: Index, evidence: int = 3) -> DataFram
     def build() -> Callable[[pa.Array], list[pa.Array]]:
         own, hasher = Index(*sent.value), word_hasher()
 
-        def judge(terms: np.ndarray, n: np.ndarray) -> tuple[float, list[dict]]:
-            if not len(terms):
-                return own.bins[BINS], []
-            examples, likeness = nearest(own, terms, unit(n, own.weights[terms]))
-            best = zip(own.ids[examples[:evidence]].tolist(), likeness[:evidence].tolist(), strict=True)
-            return own.bins[vote(own, examples, likeness)], [{"doc_id": i, "likeness": s} for i, s in best]
-
         def work(column: pa.Array) -> list[pa.Array]:
-            found = []
+            scores, shown = [], []
             for texts in chunks(column):
                 row, term, n = word_counts(texts, hasher, own.terms)
                 cuts = np.searchsorted(row, np.arange(len(texts.starts)))
-                found += [judge(term[a:b], n[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            return [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pair))]
+                parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                vectors = [(term[part], unit(n[part], own.weights[term[part]])) for part in parts]
+                for (terms, _), (examples, likeness) in zip(vectors, nearest_to_each(own, vectors), strict=True):
+                    scores.append(own.bins[vote(own, examples, likeness) if len(terms) else BINS])
+                    best = zip(own.ids[examples[:evidence]].tolist(), likeness[:evidence].tolist(), strict=True)
+                    shown.append([{"doc_id": i, "likeness": s} for i, s in best])
+            return [pa.array(scores, pa.float64()), pa.array(shown, pa.list_(pair))]
 
         return work
 
