@@ -138,3 +138,15 @@ def test_arima_against_persistence_on_common_hours(spark, farm):
     mae_p = sum(p[k] for k in common) / len(common)
     assert abs(got["arima"].mae - mae_a) < 1e-9 and abs(got["persistence"].mae - mae_p) < 1e-9
     assert abs(got["arima"].gain - (1 - mae_a / mae_p)) < 1e-9
+
+
+def test_terms_across_windows_of_long_texts(spark):
+    terms = ["Nordwind Energie AG", "Nord", "é😀x", "q", "AG. AG"]
+    words = ["Nordwind Energie AG. ", "é😀x ", "Nordwind Energie A", "\n", "lorem ipsum "]
+    texts = [(f"t{i}", "z" * i + words[i % 5] + "z" * 61 + words[i * 7 % 5] * 2) for i in range(0, 140, 3)] + [("e", ""), ("n", None)]
+    found = mentions.find_terms(
+        spark.createDataFrame(texts, "id string, text string"), "id", "text", spark.createDataFrame([(t,) for t in terms], "term string"), "term"
+    )
+    assert {tuple(r) for r in found.collect()} == {(i, t) for i, text in texts for t in terms if t in (text or "")}
+    nothing = spark.createDataFrame([], "term string")
+    assert mentions.find_terms(spark.createDataFrame(texts, "id string, text string"), "id", "text", nothing, "term").collect() == []
