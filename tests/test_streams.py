@@ -3,7 +3,9 @@ middle of the input (the input is cut into files by arrival time)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import Window
@@ -15,7 +17,7 @@ from tidewater.operators import telemetry as tm
 from tidewater.plans import stream_sql
 from tidewater.sources.tables import read_table
 from tidewater.streaming import shop, telemetry
-from tidewater.streaming.common import table_stream
+from tidewater.streaming.common import KeyedTable, table_stream
 
 
 def _split(df, order_col, parts, folder, name):
@@ -130,3 +132,44 @@ def test_health_stream_with_restart_equals_batch(spark, sf001):
     want = tm.health_transitions(tm.decode_frames(frames))
     assert got.count() > 0
     assert_same_rows(got.toPandas(), want.toPandas(), ["device_id", "component", "seq"])
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark):
+    home = tempfile.mkdtemp(prefix="tidewater-test-")
+    table = KeyedTable(spark, home, ["user"], parts=8)
+    table.upsert(spark.range(200).select(F.col("id").cast("string").alias("user"), F.lit(0).alias("n")), 0)
+    before = set(table.current().inputFiles())
+    one = spark.createDataFrame([("7", 1)], "user string, n int")
+    for _ in range(2):  # the second time as a retry after a failure
+        KeyedTable(spark, home, ["user"]).upsert(one, 1)
+        after = set(table.current().inputFiles())
+        assert len(before) == 8 and len(before - after) == 1 and len(after - before) == 1
+        assert {r.user: r.n for r in table.current().collect()} == {str(i): int(i == 7) for i in range(200)}
+
+
+def test_shuffled_cart_events_give_the_carts_of_ordered_ones(spark):
+    rnd = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    ops = ["add", "add", "add", "set", "remove", "checkout"]
+    # Shop events made up for this test, one a minute; each arrives up to 50 minutes late.
+    events = [
+        (rnd.choice("abc"), i, start + dt.timedelta(minutes=i), rnd.choice(ops), rnd.choice("pqr"), rnd.randint(1, 4)) for i in range(400)
+    ]
+    stock = {"p": 6, "q": 3}
+    want = {}
+    for user, _, _, op, product, quantity in events:
+        lines, counts = want.setdefault(user, ({}, [0, 0]))
+        counts[0] += 1
+        counts[1] += not shop.fold_cart(lines, op, product, quantity, stock.get(product))
+    arrived = sorted(events, key=lambda e: e[1] + rnd.randint(0, 50))
+    assert arrived != events
+    home = tempfile.mkdtemp(prefix="tidewater-test-")
+    kind = "user string, seq long, at timestamp, op string, product string, quantity long"
+    source = spark.readStream.schema(kind).option("maxFilesPerTrigger", 1).parquet(f"{home}/in/*")
+    products = spark.createDataFrame(list(stock.items()), "id string, stock int")
+    for part in range(5):
+        spark.createDataFrame(arrived[part * 80 : part * 80 + 80], kind).coalesce(1).write.parquet(f"{home}/in/{part}")
+        if part in (2, 4):  # stopped and started again in between
+            carts = shop.run_cart_state(spark, source, products, f"{home}/out").collect()
+    got = {r.user: ({x.product: x.quantity for x in r.cart}, [r.n_events, r.n_refused]) for r in carts}
+    assert got == want

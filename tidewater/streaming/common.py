@@ -2,8 +2,8 @@
 
 Sinks are written from ``foreachBatch`` so a re-executed micro-batch after a
 failure replaces its own output instead of adding to it: appended rows go
-to a folder per batch id, keyed tables are rewritten as a new version per
-batch id with a pointer to the current one.
+to a folder per batch id, keyed tables get new versions of the parts that a
+batch changes, and a manifest per batch id.
 """
 
 from __future__ import annotations
@@ -69,26 +69,51 @@ def read_appended(spark: SparkSession, base: str, schema: T.StructType) -> DataF
 
 
 class KeyedTable:
-    """A table of latest rows per key, rewritten as a new version per batch."""
+    """A table of the latest row per key, kept in parts by key hash.
 
-    def __init__(self, spark: SparkSession, base: str, keys: list[str]):
+    A batch rewrites only the parts that hold its keys, in a folder of its
+    own, and then writes a manifest with the folder of every part.  Readers
+    follow the newest manifest.  A batch starts from the manifest before it,
+    so running it again after a failure gives the same table.  ``parts`` is
+    set when the table is first written; later values are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, keys: list[str], parts: int = 32):
         self.spark = spark
         self.base = base
         self.keys = keys
-        self.pointer = os.path.join(base, "_current")
+        self.parts = parts
+        self.manifests = os.path.join(base, "manifests")
+
+    def _manifest(self, before: int | None = None) -> dict[int, str]:
+        """Folder of each written part, as of the newest batch (older than ``before``)."""
+        if not path_exists(self.spark, self.manifests):
+            return {}
+        known = self.spark.read.schema("parts int, folders map<int, string>, batch long").parquet(self.manifests)
+        if before is not None:
+            known = known.where(F.col("batch") < before)
+        newest = known.orderBy(F.col("batch").desc()).first()
+        if newest is None:
+            return {}
+        self.parts = newest["parts"]
+        return newest["folders"]
+
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*sorted(folders)) if folders else None
 
     def current(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.pointer):
-            return None
-        return self.spark.read.parquet(self.spark.read.parquet(self.pointer).first()["path"])
+        return self._read(list(self._manifest().values()))
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        old = self.current()
-        merged = updates if old is None else old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
-            updates
-        )
-        path = os.path.join(self.base, f"v={batch_id}")
-        merged.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch long, path string").write.mode("overwrite").parquet(
-            self.pointer
-        )
+        folders = self._manifest(before=batch_id)
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+        updates = updates.persist()
+        changed = [r[0] for r in updates.select(part).distinct().collect()]
+        old = self._read([folders[p] for p in changed if p in folders])
+        merged = updates if old is None else old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+        target = os.path.join(self.base, f"v={batch_id}")
+        merged.withColumn("_part", part).repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(target)
+        updates.unpersist()
+        folders = {**folders, **{p: os.path.join(target, f"_part={p}") for p in changed}}
+        self.spark.createDataFrame([(self.parts, folders)], "parts int, folders map<int, string>").coalesce(1).write.mode(
+            "overwrite").parquet(os.path.join(self.manifests, f"batch={batch_id}"))

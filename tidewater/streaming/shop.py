@@ -133,20 +133,29 @@ def run_inventory_ledger(spark: SparkSession, orders: DataFrame, products: DataF
     return read_appended(spark, out_dir, LEDGER_SCHEMA).unionByName(read_appended(spark, orphan_dir, LEDGER_SCHEMA))
 
 
+CART_LINES = T.ArrayType(T.StructType([T.StructField("product", T.StringType()), T.StructField("quantity", T.LongType())]))
+CART_EVENT = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("at_ms", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("stock", T.LongType()),
+    ]
+)
 CART_STATE = T.StructType(
     [
-        T.StructField(
-            "lines",
-            T.ArrayType(T.StructType([T.StructField("product", T.StringType()), T.StructField("quantity", T.LongType())])),
-        ),
+        T.StructField("lines", CART_LINES),
         T.StructField("events", T.LongType()),
         T.StructField("refused", T.LongType()),
+        T.StructField("waiting", T.ArrayType(CART_EVENT)),
     ]
 )
 CART_SCHEMA = T.StructType(
     [
         T.StructField("user", T.StringType()),
-        T.StructField("cart", CART_STATE["lines"].dataType),
+        T.StructField("cart", CART_LINES),
         T.StructField("n_events", T.LongType()),
         T.StructField("n_refused", T.LongType()),
     ]
@@ -182,29 +191,41 @@ def fold_cart(lines: dict, op: str, product, quantity, stock) -> bool:
 
 
 def _cart_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    if state.exists:
-        saved_lines, n, refused = state.get
-        lines = {r[0]: int(r[1]) for r in ([] if saved_lines is None else saved_lines)}
-    else:
-        lines, n, refused = {}, 0, 0
-    for op, product, qty, stock in zip(events["op"], events["product"], events["quantity"], events["stock"]):
-        q = None if qty is None or pd.isna(qty) else int(qty)
-        s = None if stock is None or pd.isna(stock) else int(stock)
-        if not fold_cart(lines, op, product, q, s):
-            refused += 1
-        n += 1
-    saved = [(p, q) for p, q in lines.items()]
-    state.update((saved, n, refused))
-    yield pd.DataFrame({"user": [key[0]], "cart": [saved], "n_events": [n], "n_refused": [refused]})
-
-
-def run_cart_state(spark: SparkSession, events: DataFrame, products: DataFrame, home: str) -> DataFrame:
-    """Live cart per user from a cart event stream (``user, seq, op, product,
-    quantity``) checked against catalog stock; the latest cart of each user is
-    upserted into a keyed table every micro-batch."""
+    """Fold one user's events in ``seq`` order.  Events newer than the
+    watermark stay in the state, so that one arriving later can still take
+    its place among them; the cart returned includes them."""
+    saved, n, refused, waiting = state.get if state.exists else ([], 0, 0, [])
+    lines = {r[0]: int(r[1]) for r in saved or []}
+    held = [tuple(e) for e in waiting or []]
+    for batch in batches:
+        # Pandas holds integers with gaps as floats, which an integer field of the state would lose.
+        for event in batch[CART_EVENT.names].itertuples(index=False, name=None):
+            held.append(tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in event))
+    held.sort(key=lambda e: e[0])
+    settled = 0
+    while settled < len(held) and held[settled][1] <= state.getCurrentWatermarkMs():
+        refused += not fold_cart(lines, *held[settled][2:])
+        settled += 1
+    n, held = n + settled, held[settled:]
+    state.update((list(lines.items()), n, refused, held))
+    for event in held:
+        refused += not fold_cart(lines, *event[2:])
+    yield pd.DataFrame({"user": [key[0]], "cart": [list(lines.items())], "n_events": [n + len(held)], "n_refused": [refused]})
+
+
+def run_cart_state(spark: SparkSession, events: DataFrame, products: DataFrame, home: str, allowance: str = "1 hour") -> DataFrame:
+    """Live cart per user from a cart event stream (``user, seq, at, op,
+    product, quantity``) checked against catalog stock; the latest cart of
+    each user is upserted into a keyed table every micro-batch.
+
+    Events count in ``seq`` order even if they arrive in another, as long as
+    they come no more than ``allowance`` of event time (``at``) behind the
+    newest; a later one, or one without a time, is applied after those already
+    settled."""
     stock = products.select(F.col("id").alias("product"), F.coalesce(F.col("stock"), F.lit(0)).cast("long").alias("stock"))
-    joined = events.join(stock, on="product", how="left").select("user", "seq", "op", "product", "quantity", "stock")
+    joined = events.withWatermark("at", allowance).join(stock, on="product", how="left").select(
+        "user", "at", "seq", F.coalesce(F.unix_millis("at"), F.lit(0)).alias("at_ms"), "op", "product", F.col("quantity").cast("long").alias("quantity"), "stock"
+    )
     carts = joined.groupBy("user").applyInPandasWithState(
         _cart_user, CART_SCHEMA, CART_STATE, "update", GroupStateTimeout.NoTimeout
     )
