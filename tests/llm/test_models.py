@@ -8,12 +8,14 @@ from collections import Counter
 from math import log, sqrt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from corpus_tables import documents, odd_texts, sentence
 
 import corpus_pipeline
 from tidewater.llm import queries, toxicity
-from tidewater.llm.quality_model import score_quality, train_quality_model
+from tidewater.llm.quality_model import features, score_quality, train_quality_model
+from tidewater.llm.text_arrays import WordHasher, chunks
 
 
 def accuracy(scored, labels, label):
@@ -93,3 +95,19 @@ def test_stages_keep_the_columns_of_documents(spark, sf0001):
         assert rows
         docs = spark.createDataFrame(rows, docs.schema)
     assert corpus_pipeline.pack(spark, docs, folder).count() >= len(rows)
+
+
+def test_columns_named_like_helper_columns_keep_their_values(spark, sf0001):
+    names = ["row", "key", "kept", "gone", "dropped", "score", "utf8", "bytes"]
+    docs = documents(spark, odd_texts() + ["\n".join([sentence(random.Random(i), 40), "All rights of this page reserved"]) for i in range(12)])
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, sf0001)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    alone, after = (features(next(chunks(pa.array(texts, pa.binary()))), WordHasher()) for texts in ([b"z q r"], [b"x y z", b"", b"z q r"]))
+    assert (alone.statistics[0] == after.statistics[2]).all()

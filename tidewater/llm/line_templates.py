@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import let, stored
+from tidewater.llm.common import free_name, let, stored
 
 LEADING = 3
 STRETCHES = 4
@@ -76,30 +76,31 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """Remove from ``text`` the lines that follow a template found in at least
     ``min_documents`` documents with different texts.
 
-    All rows and columns stay, and ``n_dropped_lines`` is added.  A document
+    All rows and columns stay, and ``n_dropped_lines`` is added (or replaced).  A document
     of which nothing would be left keeps its lines: it is a copy or a bare
     notice, for document-level steps to judge.  Lines without
     tokens stay; a null text stays null.  Rows with the same id and text are
     one document.
     """
-    own = {"_row": F.xxhash64("doc_id", "text")}
-    lines = docs.select(own["_row"].alias("row"), F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
+    key = F.xxhash64("doc_id", "text")
+    lines = docs.select(key.alias("row"), F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
     found = lines.select("row", "copy", F.posexplode(F.transform("lines", templates)).alias("line", "templates"))
     found = stored(found.select("row", "copy", "line", F.explode("templates").alias("template")), "line-templates")
 
     # Each text counts once for a template, however often it repeats the line or is copied.
     documents = found.select("copy", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"))
     recurring = found.select("row", "line", "template").join(documents.where(F.col("documents") >= min_documents), "template")
-    dropped = recurring.groupBy("row").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("row", "_row")
+    row, numbers, rest = (free_name(docs, name) for name in ("row", "dropped", "kept"))
+    dropped = recurring.groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(numbers))
 
     kept = F.array_join(
-        F.filter(F.split("text", "\n"), lambda s, i: ~F.array_contains("_dropped", i)), "\n"
+        F.filter(F.split("text", "\n"), lambda s, i: ~F.array_contains(numbers, i)), "\n"
     )
-    joined = docs.withColumns(own).join(dropped.hint("shuffle_hash"), "_row", "left").withColumn(
-        "_kept", F.when(F.col("_dropped").isNotNull(), kept)
+    joined = docs.withColumn(row, key).join(dropped.hint("shuffle_hash"), row, "left").withColumn(
+        rest, F.when(F.col(numbers).isNotNull(), kept)
     )
-    enough = F.regexp_like("_kept", F.lit(r"\S"))
+    enough = F.regexp_like(rest, F.lit(r"\S"))
     return joined.select(
-        *[F.when(enough, F.col("_kept")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(enough, F.size("_dropped")).otherwise(0).cast("long").alias("n_dropped_lines"),
+        *[F.when(enough, F.col(rest)).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_dropped_lines"],
+        F.when(enough, F.size(numbers)).otherwise(0).cast("long").alias("n_dropped_lines"),
     )

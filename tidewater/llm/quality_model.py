@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import map_arrow
-from tidewater.llm.common import id_and_text
+from tidewater.llm.common import free_name, id_and_text
 from tidewater.llm.labelled import class_sizes, training_sample
 from tidewater.llm.text_arrays import Texts, WordHasher, chunks, sums_by_text
 
@@ -68,6 +68,7 @@ def features(texts: Texts, hasher: WordHasher) -> Features:
     marked = marks[texts.data]
     values = [texts.counts(marked & (1 << k) != 0) / n_bytes for k in range(len(BYTE_CLASSES))]
     again = np.concatenate([[False], found.hashes[1:] == found.hashes[:-1]])[: len(found.hashes)]
+    again[found.starts[:-1][n_words > 0]] = False  # a text's first word follows none
     values.append(sums_by_text(again, found.starts) / np.maximum(n_words, 1))
     values.append(sums_by_text(found.end - found.begin, found.starts) / np.maximum(n_words, 1))
     values.append(n_words)
@@ -151,10 +152,10 @@ def train_quality_model(
     return fit(examples, class_sizes(labels, label, use))
 
 
-def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability that a text is of good quality.
+def score_quality(docs: DataFrame, model: Model, score_col: str = "score") -> DataFrame:
+    """Add ``score_col``, the probability that a text is of good quality.
 
-    ``docs`` keeps all its columns and needs ``text``.  A null text counts as
+    ``docs`` keeps all its other columns and needs ``text``.  A null text counts as
     empty; empty texts are scored by their statistics alone.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(model))  # FEATURES rows, whatever the data
@@ -168,4 +169,5 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
         return work
 
     utf8 = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return map_arrow(docs.withColumn("_utf8", utf8), "_utf8", {"score": "double"}, build)
+    source = free_name(docs, "utf8")
+    return map_arrow(docs.withColumn(source, utf8).drop(score_col), source, {score_col: "double"}, build)

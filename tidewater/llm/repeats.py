@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrow import map_arrow
-from tidewater.llm.common import id_and_text, stored
+from tidewater.llm.common import free_name, id_and_text, stored
 from tidewater.llm.membership import key_bitmap, may_hold
 from tidewater.llm.suffixes import suffix_array
 from tidewater.llm.text_arrays import Texts, WordHasher, chunks, mixed
@@ -377,13 +377,14 @@ def keep_unrepeated(docs: DataFrame) -> DataFrame:
         return lambda column: [pa.array([b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())]
 
     summary, left = without_repeats(docs)
-    texts = map_arrow(left.withColumnRenamed("key", "_key"), "kept", {"_kept": "string"}, build)
+    key, gone, rest = (free_name(docs, name) for name in ("key", "gone", "kept"))
+    texts = map_arrow(left.select(F.col("key").alias(key), F.col("kept").alias("bytes")), "bytes", {rest: "string"}, build)
     changed = (
         summary.where("n_removed > 0")
-        .select(F.col("key").alias("_key"), (F.col("n_removed") == F.col("n_bytes")).alias("_gone"))
+        .select(F.col("key").alias(key), (F.col("n_removed") == F.col("n_bytes")).alias(gone))
         .distinct()
-        .join(texts, "_key", "left")
+        .join(texts, key, "left")
     )
-    text = F.when(F.col("_gone"), F.lit("")).otherwise(F.coalesce("_kept", "text"))
-    joined = docs.withColumn("_key", text_key(F.encode("text", "UTF-8"))).join(changed, "_key", "left")
+    text = F.when(F.col(gone), F.lit("")).otherwise(F.coalesce(rest, "text"))
+    joined = docs.withColumn(key, text_key(F.encode("text", "UTF-8"))).join(changed, key, "left")
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
