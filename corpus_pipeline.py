@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import read_table, stored
+from tidewater.llm.common import free_name, read_table, stored
 from tidewater.llm.labelled import fold
 from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.near_duplicates import near_duplicate_components
@@ -31,7 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     source, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = train_quality_model(source, labels, fold(F.col("doc_id"), 5) != 0)
-    return score_quality(docs, model).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= MIN_QUALITY).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +42,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))  # ids may repeat
-    groups = near_duplicate_components(rows, id_col="_row")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_row"))
-    kept = rows.join(first.distinct(), "_row", "left_semi").dropDuplicates(["_row"])
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text")))  # ids may repeat
+    groups = near_duplicate_components(rows, id_col=row)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(row))
+    kept = rows.join(first.distinct(), row, "left_semi").dropDuplicates([row])
     return kept.select(*docs.columns)
 
 
