@@ -111,7 +111,8 @@ def nearest(
         sums = known + np.bincount(index.examples[postings], weight[near][run] * index.values[postings], len(known))
         if skip >= 0:
             sums[skip] = 0
-        found = np.flatnonzero((sums > 0) & np.repeat(chosen, BLOCK)[: len(sums)])
+        enough = sums >= scores[-1] if len(best) == NEIGHBOURS else sums > 0  # others can't be among the nearest
+        found = np.flatnonzero(enough & np.repeat(chosen, BLOCK)[: len(sums)])
         best, scores = np.concatenate([best, found]), np.concatenate([scores, sums[found]])
         keep = np.lexsort((best, -scores))[:NEIGHBOURS]
         best, scores = best[keep], scores[keep]
