@@ -201,7 +201,7 @@ def _cart_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         # Pandas holds integers with gaps as floats, which an integer field of the state would lose.
         for event in batch[CART_EVENT.names].itertuples(index=False, name=None):
             held.append(tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in event))
-    held.sort(key=lambda e: e[0])
+    held.sort(key=lambda e: (e[0] is None, e[0] or 0))  # events without a number come last
     settled = 0
     while settled < len(held) and held[settled][1] <= state.getCurrentWatermarkMs():
         refused += not fold_cart(lines, *held[settled][2:])
