@@ -225,6 +225,21 @@ def test_project_communications_equal_scan(spark, scale):
         assert list(row.action_items) == items[-5:]
 
 
+def test_namesakes_are_not_shuffled(spark):
+    """A first name in a meeting stands for all contacts who have it, for each project named there."""
+    projects = spark.createDataFrame(
+        [(f"P{i}", "Dev", None, f"Ada N{i}") for i in range(300)],
+        "ProjectID string, DeveloperName string, AlternateNames string, PrimaryContactName string")
+    meetings = spark.createDataFrame([("T1", "Ada of Dev joined.")], "TranscriptID string, TranscriptText string")
+    emails = spark.createDataFrame([], "EmailID string, sent timestamp, From string, Subject string, Body string")
+    entities = meetings.select("TranscriptID", F.array(*[F.lit(f"P{i}") for i in range(300)]).alias("projects"),
+                               F.array().cast("array<string>").alias("actions"))
+    found = mn.project_communications(projects, emails, meetings, entities)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
+    assert all(len(r.key_contacts) == 300 for r in found.collect())
+
+
 def _actions_by_scan(text):
     items = [w for w in mn.ACTION_WORDS if w in text.lower()]
     for pattern, group in mn.ACTION_PHRASES:
