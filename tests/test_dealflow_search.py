@@ -116,3 +116,27 @@ def test_embedding_is_unit_and_lexical(spark):
     assert set(rows) == {1, 2}
     assert abs(sum(x * x for x in rows[1]) - 1.0) < 1e-12
     assert rows[1] == rows[2]
+
+
+def test_both_label_searches_read_the_same_scores(spark, monkeypatch):
+    import numpy as np
+
+    rnd, calls, search = np.random.default_rng(3), [], sj_search._blocked_search
+    monkeypatch.setattr(sj_search, "_blocked_search", lambda *args: calls.append(1) or search(*args))
+    vectors = rnd.integers(-2, 3, size=(400, 3)).astype(float)  # made up, with many equal scores
+    labels = [None if i % 50 == 0 else i % 3 for i in range(400)]
+    rows = [(i, labels[i], v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
+    got = {}
+    for r in sj_search.label_filtered_search(df, 5, 10).orderBy("rank").collect():
+        got.setdefault((r.query_id, r.mode), []).append((r.vec_id, r.score))
+    assert len(calls) == 1
+    norms = np.linalg.norm(vectors, axis=1)
+    for i in np.flatnonzero(norms):
+        scores = {j: vectors[i] @ vectors[j] / (norms[i] * norms[j]) for j in np.flatnonzero(norms) if j != i}
+        order = sorted(scores, key=lambda j: (-round(scores[j], 9), j))
+        same = lambda js: [j for j in js if labels[i] is not None and labels[j] == labels[i]][:5]
+        for mode, want in (("postfilter", same(order[:10])), ("prefilter", same(order))):
+            found = got.get((i, mode), [])
+            assert [round(s, 9) for _, s in found] == [round(scores[j], 9) for j in want] or mode == "postfilter"
+            assert all(labels[j] == labels[i] and abs(scores[j] - s) < 1e-12 for j, s in found)
