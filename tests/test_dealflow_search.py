@@ -140,3 +140,8 @@ def test_both_label_searches_read_the_same_scores(spark, monkeypatch):
             found = got.get((i, mode), [])
             assert [round(s, 9) for _, s in found] == [round(scores[j], 9) for j in want] or mode == "postfilter"
             assert all(labels[j] == labels[i] and abs(scores[j] - s) < 1e-12 for j, s in found)
+
+
+def test_vectors_are_sent_in_their_own_precision(spark):
+    df = spark.createDataFrame([(1, 0, [1.0, 2.0])], "vec_id long, label int, embedding array<float>")
+    assert sj_search._unit_rows(df, "vec_id", "embedding", "label").schema["vec"].dataType.simpleString() == "array<float>"
