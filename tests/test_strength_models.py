@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tidewater.operators.telemetry import compare_strength_models
+from tidewater.operators.telemetry import calibrate_saturating, compare_strength_models
 
 
 def test_errors_of_the_three_models(spark):
@@ -22,3 +22,11 @@ def test_errors_of_the_three_models(spark):
     assert found["saturating", "log"][1] > 1
     assert found["single", "log"] == found["single", "saturating"] == (1, None)
     assert found["single", "default"] == (1, pytest.approx(7 - max(0, -35.4926 + 7.5004 * math.log(100))))
+
+
+def test_candidates_of_the_saturating_fit_make_no_rows(spark):
+    rows = [("m", "d", m, 40 * (1 - math.exp(-0.002 * m))) for m in (50.0, 200.0, 1000.0)]
+    fit = calibrate_saturating(spark.createDataFrame(rows, "mix_id string, device_id string, maturity double, strength double"))
+    plan = fit._jdf.queryExecution().toString()
+    assert "Generate" not in plan and "Join" not in plan
+    assert fit.first().A == pytest.approx(40, rel=1e-4)

@@ -9,8 +9,8 @@ counts, last good value, running maturity) done inside bounded
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ DEVICE = "device_id"
 # Frames per ordering bucket: bounds the rows any window task holds per device.
 SEQ_BUCKET = 4096
 HOUR_BUCKET = 1024
+SCAN_POINTS = 1024
 HOLD_TICKS = 12
 BLOCK_TICKS = 6
 
@@ -266,23 +267,21 @@ def calibrate_log(points: DataFrame) -> DataFrame:
     )
 
 
-def _saturating_scan(points: DataFrame, ks: DataFrame) -> DataFrame:
-    """sse(k) and A(k) of ``f = A (1 - exp(-k M))`` for each (mix, candidate k)."""
-    g = F.lit(1.0) - F.exp(-F.col("k") * F.col("maturity"))
-    sums = (
-        points.join(ks, on="mix_id")
-        .withColumn("_g", g)
-        .groupBy("mix_id", "k")
-        .agg(
-            F.sum(F.col("strength") * F.col("_g")).alias("_fg"),
-            F.sum(F.col("_g") * F.col("_g")).alias("_gg"),
-            F.sum(F.col("strength") * F.col("strength")).alias("_ff"),
-        )
-    )
-    a = F.col("_fg") / F.col("_gg")
-    return sums.where(F.col("_gg") > 0).select(
-        "mix_id", "k", a.alias("A"), (F.col("_ff") - a * F.col("_fg")).alias("sse")
-    )
+def _saturating_scan(maturity: np.ndarray, strength: np.ndarray, ks: np.ndarray) -> tuple[float, float, float]:
+    """sse(k), k and A(k) of ``f = A (1 - exp(-k M))`` for the best of the candidates ``ks``."""
+    fg, gg = np.zeros(len(ks)), np.zeros(len(ks))
+    for begin in range(0, len(maturity), SCAN_POINTS):
+        part = slice(begin, begin + SCAN_POINTS)
+        g = 1.0 - np.exp(-np.outer(ks, maturity[part]))
+        fg += g @ strength[part]
+        gg += (g * g).sum(axis=1)
+    ks, fg, gg = ks[gg > 0], fg[gg > 0], gg[gg > 0]
+    if not len(ks):
+        return np.inf, float("nan"), float("nan")
+    a = fg / gg
+    sse = strength @ strength - a * fg
+    best = int(np.argmin(sse))
+    return float(sse[best]), float(ks[best]), float(a[best])
 
 
 def calibrate_saturating(points: DataFrame, k_min: float = 1e-6, k_max: float = 1.0, steps: int = 400,
@@ -291,42 +290,23 @@ def calibrate_saturating(points: DataFrame, k_min: float = 1e-6, k_max: float =
     distinct maturities.  For fixed k the best A is ``sum(f g) / sum(g^2)``, so
     only k is searched: a log-spaced scan of [k_min, k_max], then ``rounds``
     finer linear scans between the neighbours of the best k so far.  The
-    candidate grid is generated per mix (a few hundred rows), never
-    cross-joined."""
-    eligible = points.groupBy("mix_id").agg(
-        F.count(F.lit(1)).alias("n_points"), F.count_distinct("maturity").alias("_nx")
-    ).where(F.col("_nx") >= 2)
-    pts = points.join(eligible.select("mix_id"), on="mix_id", how="left_semi")
-    lo_exp, hi_exp = math.log10(k_min), math.log10(k_max)
-    grid = eligible.select("mix_id", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_i")).select(
-        "mix_id", F.pow(F.lit(10.0), F.lit(lo_exp) + F.lit(hi_exp - lo_exp) * F.col("_i") / steps).alias("k")
-    )
-    best = _best_k(_saturating_scan(pts, grid))
-    ratio = 10 ** ((hi_exp - lo_exp) / steps)
-    bounds = best.select(
-        "mix_id",
-        F.greatest(F.col("k") / ratio, F.lit(k_min)).alias("_lo"),
-        F.least(F.col("k") * ratio, F.lit(k_max)).alias("_hi"),
-    )
-    for _ in range(rounds):
-        fine = bounds.select("mix_id", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_i")).select(
-            "mix_id", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_i") / steps).alias("k")
-        )
-        best = _best_k(_saturating_scan(pts, fine).unionByName(best.select("mix_id", "k", "A", "sse")))
-        width = (F.col("_hi") - F.col("_lo")) / steps
-        bounds = best.join(bounds, on="mix_id").select(
-            "mix_id",
-            F.greatest(F.col("k") - width, F.lit(k_min)).alias("_lo"),
-            F.least(F.col("k") + width, F.lit(k_max)).alias("_hi"),
-        )
-    return eligible.join(best, on="mix_id").select("mix_id", "n_points", "A", "k", "sse")
-
-
-def _best_k(scan: DataFrame) -> DataFrame:
-    pick = F.min(F.struct("sse", "k", "A"))
-    return scan.groupBy("mix_id").agg(pick.alias("_m")).select(
-        "mix_id", F.col("_m.k").alias("k"), F.col("_m.A").alias("A"), F.col("_m.sse").alias("sse")
-    )
+    candidates are tried where the mix's points are, so no row is made for them."""
+    ratio = (k_max / k_min) ** (1 / steps)
+
+    def fit(mix: pd.DataFrame) -> pd.DataFrame:
+        m, f = mix["maturity"].to_numpy(float), mix["strength"].to_numpy(float)
+        if len(np.unique(m)) < 2:
+            return pd.DataFrame({"mix_id": [mix["mix_id"].iloc[0]], "n_points": len(m), "A": np.nan, "k": np.nan, "sse": np.nan})
+        best = _saturating_scan(m, f, np.clip(np.geomspace(k_min, k_max, steps + 1), k_min, k_max))
+        low, high = max(best[1] / ratio, k_min), min(best[1] * ratio, k_max)
+        for _ in range(rounds):
+            best = min(best, _saturating_scan(m, f, np.linspace(low, high, steps + 1)))
+            width = (high - low) / steps
+            low, high = max(best[1] - width, k_min), min(best[1] + width, k_max)
+        return pd.DataFrame({"mix_id": [mix["mix_id"].iloc[0]], "n_points": len(m), "A": best[2], "k": best[1], "sse": best[0]})
+
+    return points.select("mix_id", "maturity", "strength").groupBy("mix_id").applyInPandas(
+        fit, "mix_id string, n_points long, A double, k double, sse double").where(F.col("A").isNotNull())
 
 
 def compare_strength_models(points: DataFrame) -> DataFrame:
