@@ -118,6 +118,16 @@ def test_embedding_is_unit_and_lexical(spark):
     assert rows[1] == rows[2]
 
 
+def test_embeddings_are_made_beside_their_rows(spark):
+    from tidewater.operators import corpus as cp
+
+    df = spark.createDataFrame([(1, "a", "Solar farm"), (2, "b", " - "), (3, "c", None)], "k long, other string, t string")
+    found = cp.with_embedding(df, "t")
+    assert [(r.k, r.other, len(r.embedding)) for r in found.collect()] == [(1, "a", cp.DIM)]
+    plan = found._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_both_label_searches_read_the_same_scores(spark, monkeypatch):
     import numpy as np
 
