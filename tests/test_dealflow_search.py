@@ -155,3 +155,12 @@ def test_both_label_searches_read_the_same_scores(spark, monkeypatch):
 def test_vectors_are_sent_in_their_own_precision(spark):
     df = spark.createDataFrame([(1, 0, [1.0, 2.0])], "vec_id long, label int, embedding array<float>")
     assert sj_search._unit_rows(df, "vec_id", "embedding", "label").schema["vec"].dataType.simpleString() == "array<float>"
+
+
+def test_blocks_grow_with_the_table(spark, monkeypatch):
+    """Otherwise every vector would be sent more often, the more there are."""
+    monkeypatch.setattr(sj_search, "LEAST_BLOCK_ROWS", 10)
+    vectors = lambda n: spark.range(n).selectExpr("id vec_id", "array(float(1), float(id)) vec")
+    assert sj_search._block_count(vectors(1000), None) == sj_search._block_count(vectors(5000), None) == sj_search.BLOCKS
+    monkeypatch.setattr(sj_search, "BLOCK_BYTES", 800)
+    assert sj_search._block_count(vectors(1000), None) == 10
