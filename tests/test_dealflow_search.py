@@ -164,3 +164,9 @@ def test_blocks_grow_with_the_table(spark, monkeypatch):
     assert sj_search._block_count(vectors(1000), None) == sj_search._block_count(vectors(5000), None) == sj_search.BLOCKS
     monkeypatch.setattr(sj_search, "BLOCK_BYTES", 800)
     assert sj_search._block_count(vectors(1000), None) == 10
+
+
+def test_searched_vectors_are_not_stored_as_rows(spark):
+    df = spark.range(50).selectExpr("id vec_id", "0 label", "array(1.0D, double(id)) embedding")
+    plan = sj_search.top_k_matches(df, df, 2)._jdf.queryExecution().toString()
+    assert "Scan ExistingRDD" not in plan
