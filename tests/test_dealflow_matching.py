@@ -378,3 +378,16 @@ def test_meeting_entities_csv_round_trip(spark, scale):
     want = {r.TranscriptID: (list(r.projects), list(r.investors), list(r.actions))
             for r in dj.meeting_entities(spark, root).collect()}
     assert back == want
+
+
+def test_pairs_of_one_combination_are_spread_over_tasks(spark, monkeypatch):
+    """Made-up sheets in which every project meets every investor."""
+    monkeypatch.setattr(mt, "PAIRS_PER_TASK", 50, raising=False)
+    projects = spark.range(40).selectExpr(
+        "concat('P', id) ProjectID", "'dev' DeveloperName", "'Asia' Region", "'ARR' ProjectType", "double(id) Hectares")
+    investors = spark.range(20).selectExpr(
+        "concat('I', id) InvestorID", "'fund' FundName", "'Asia' RegionFocus", "'ARR/REDD+' SectorFocus",
+        "0D TicketSizeMin", "0D TicketSizeMax")
+    found = mt.match_pairs(projects, investors).select("ProjectID", "InvestorID", F.spark_partition_id().alias("task")).toPandas()
+    assert len(found) == len(found.drop_duplicates(["ProjectID", "InvestorID"])) == 800
+    assert found.task.nunique() > 4
