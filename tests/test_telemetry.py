@@ -14,6 +14,7 @@ from support import duck_query
 from tidewater.functions import telemetry as tf
 from tidewater.operators import telemetry as tm
 from tidewater.plans import telemetry_jobs as tj
+from tidewater.session import tasks_sized_for
 
 FRAME_SCHEMA = (
     "device_id string, seq long, ts timestamp, kind string, b0 int, b1 int, ok boolean, flash_ok boolean, "
@@ -213,3 +214,23 @@ def test_strength_examples(spark):
     got = [r[0] for r in df.select(tf.log_strength(F.col("m"))).collect()]
     for g, want in zip(got, [0, 0, 1.571695, 15.010608, 29.605712]):
         assert g == pytest.approx(want, abs=1e-5)
+
+
+def test_shuffles_of_more_rows_are_dealt_over_more_tasks(spark):
+    rows = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+
+    def planned(frame):
+        return frame.select("*")._jdf.queryExecution().executedPlan().toString()
+
+    with tasks_sized_for(spark, 40, most=2):
+        assert ", 20)" in planned(rows)
+    with tasks_sized_for(spark, 10, most=2):
+        assert ", 8)" in planned(rows)
+    assert ", 8)" in planned(rows)
+
+
+def test_curves_size_their_tasks_by_the_frames(spark, sf001, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(tj, "tasks_sized_for", lambda session, rows: sizes.append(rows) or tasks_sized_for(session, rows))
+    assert tj.curves(spark, sf001).count() > 0
+    assert sizes == [tj.read_table(spark, sf001, "sensor_frames").count()]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import telemetry as tm
-from tidewater.session import table_path
+from tidewater.session import table_path, tasks_sized_for
 from tidewater.sources.sinks import write_table
 from tidewater.sources.tables import read_table
 
@@ -18,7 +18,8 @@ def decoded_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def curves(spark: SparkSession, root: str) -> DataFrame:
     """Maturity curves, materialised once for jobs that build on them."""
-    return tm.maturity_curves(decoded_frames(spark, root)).checkpoint(eager=True)
+    with tasks_sized_for(spark, read_table(spark, root, "sensor_frames").count()):
+        return tm.maturity_curves(decoded_frames(spark, root)).checkpoint(eager=True)
 
 
 def decode_sensor_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -36,15 +37,16 @@ def fleet_maturity_curves(spark: SparkSession, root: str) -> DataFrame:
     statistics skip files for a device filter without one folder per device
     (a fleet of millions of devices would otherwise mean millions of folders).
     """
-    decoded = decoded_frames(spark, root).checkpoint(eager=True)
-    ticks, segments = tm.counted_ticks(decoded)
-    out = (
-        tm.curves_from_ticks(ticks)
-        .repartitionByRange("device_id", "session", "hour")
-        .sortWithinPartitions("device_id", "session", "hour")
-    )
-    written = write_table(out, table_path(spark, "maturity_curves"))
-    write_table(tm.report_from_ticks(decoded, ticks, segments), table_path(spark, "maturity_curve_report"))
+    with tasks_sized_for(spark, read_table(spark, root, "sensor_frames").count()):
+        decoded = decoded_frames(spark, root).checkpoint(eager=True)
+        ticks, segments = tm.counted_ticks(decoded)
+        out = (
+            tm.curves_from_ticks(ticks)
+            .repartitionByRange("device_id", "session", "hour")
+            .sortWithinPartitions("device_id", "session", "hour")
+        )
+        written = write_table(out, table_path(spark, "maturity_curves"))
+        write_table(tm.report_from_ticks(decoded, ticks, segments), table_path(spark, "maturity_curve_report"))
     return written.select("device_id", "session", "hour", "avg_temp", "maturity", "strength")
 
 
