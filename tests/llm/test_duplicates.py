@@ -50,6 +50,18 @@ def test_components_equal_all_pairs(spark, monkeypatch, block):
     assert [tuple(r) for r in found] == plain_components(texts)
 
 
+def test_only_shared_shingles_are_compared():
+    rng = np.random.default_rng(3)
+    own = rng.choice(10**6, (40, 300), replace=False).astype(np.uint64) + np.uint64(10)
+    sets = [np.unique(np.append(own[i], np.arange(i % 4, 5, dtype=np.uint64))) for i in range(40)]
+    left, right = sets[:15], sets[15:]
+    for a, b in ((left, right), (sets, sets)):
+        assert near_duplicates.shared_shingles(a, b)[1].max() < 5
+        plain = np.array([[len(np.intersect1d(x, y)) for y in b] for x in a])
+        different = np.array([[x is not y for y in b] for x in a])
+        assert (near_duplicates.overlaps(a, b) == plain)[different].all()
+
+
 def test_no_documents_no_components(spark):
     assert near_duplicates.near_duplicate_components(documents(spark, [])).count() == 0
 

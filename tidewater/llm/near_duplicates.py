@@ -174,18 +174,38 @@ def whole_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
     return sets.where("digest is not null").join(members, "digest").dropDuplicates(["digest"])
 
 
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which set (row) holds which shingle (column), by rising column, for the
+    shingles that a set of ``left`` and another one of ``right`` have in common.
+
+    Most shingles of a block are in one set alone, so few columns are left."""
+    inside = left is right
+    sets = left if inside else [*left, *right]
+    tokens, at = np.unique(np.concatenate(sets), return_inverse=True)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    if inside:
+        shared = np.bincount(at, minlength=len(tokens)) > 1
+    else:
+        on_left = rows < len(left)
+        shared = np.bincount(at[on_left], minlength=len(tokens)) > 0
+        shared &= np.bincount(at[~on_left], minlength=len(tokens)) > 0
+    kept = shared[at]
+    rows, columns = rows[kept], (np.cumsum(shared) - 1)[at[kept]]
+    order = np.argsort(columns, kind="stable")
+    return rows[order], columns[order]
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections of two lists of sets."""
-    tokens, at = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    rows = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
-    order = np.argsort(at, kind="stable")
-    at, rows, step = at[order], rows[order], 4096
+    """Sizes of all intersections of two lists of sets.  For one list with
+    itself, the diagonal counts only what other sets hold too."""
+    (rows, columns), step = shared_shingles(left, right), 4096
+    n_sets, n_columns = len(left) + (0 if left is right else len(right)), int(columns[-1]) + 1 if len(columns) else 0
     total = np.zeros((len(left), len(right)), np.float32)
-    for begin in range(0, len(tokens), step):
-        part = slice(*np.searchsorted(at, [begin, begin + step]))
-        has = np.zeros((len(left) + len(right), step), np.float32)
-        has[rows[part], at[part] - begin] = 1
-        total += has[: len(left)] @ has[len(left) :].T
+    for begin in range(0, n_columns, step):
+        part = slice(*np.searchsorted(columns, [begin, begin + step]))
+        has = np.zeros((n_sets, min(step, n_columns - begin)), np.float32)
+        has[rows[part], columns[part] - begin] = 1
+        total += has[: len(left)] @ has[-len(right) :].T
     return total
 
 
@@ -194,7 +214,8 @@ def links(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[pd.DataFrame]:
     class that has any, the smallest class it reaches here and how many
     documents it links with."""
     inside = left is right
-    a, b = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (left, right))
+    a = [np.frombuffer(x, np.uint64) for x in left["shingles"]]
+    b = a if inside else [np.frombuffer(x, np.uint64) for x in right["shingles"]]
     size_a, size_b = (np.array([len(s) for s in sets]) for sets in (a, b))
     linked = 7 * overlaps(a, b) >= 3 * (size_a[:, None] + size_b[None, :])
     if inside:
