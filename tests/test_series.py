@@ -128,6 +128,13 @@ def test_normal_quantile_matches_python(spark):
         assert g == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-12)
 
 
+def test_qq_points_compute_each_position_once(spark):
+    rows = [("a", float(i % 7), 0.5 * i) for i in range(40)]
+    points = fc.qq_points(spark.createDataFrame(rows, "series_id string, actual double, forecast double"))
+    plan = points._jdf.queryExecution().optimizedPlan().toString().upper()
+    assert plan.count("POWER(0.5") == 2  # for the first and for the last point
+
+
 def test_qq_and_sample_exact_counts(spark, sf001):
     qq = sj.error_qq_points(spark, sf001)
     n = qq.count()

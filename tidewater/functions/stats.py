@@ -32,16 +32,24 @@ def horner(x: Column, coefficients: Sequence[float]) -> Column:
     return acc
 
 
-def normal_quantile(p: Column) -> Column:
-    """Standard normal quantile of ``p`` in (0, 1), accurate to about 1e-16."""
+def tail_root(p: Column) -> Column:
+    """What `normal_quantile` is a function of in the tails: sqrt(-ln(min(p, 1 - p)))."""
+    return F.sqrt(-F.log(F.when(p - F.lit(0.5) <= 0, p).otherwise(F.lit(1.0) - p)))
+
+
+def normal_quantile(p: Column, r: Column | None = None) -> Column:
+    """Standard normal quantile of ``p`` in (0, 1), accurate to about 1e-16.
+
+    The expression repeats ``p`` and ``r``, its `tail_root`, dozens of times.  Over
+    many rows, give both as columns computed before: written out each time, they
+    make more code than Spark can compile."""
+    r = tail_root(p) if r is None else r
     q = p - F.lit(0.5)
     r_mid = F.lit(0.180625) - q * q
     mid = q * horner(r_mid, _AS241_A) / horner(r_mid, _AS241_B)
-    r = F.sqrt(-F.log(F.when(q <= 0, p).otherwise(F.lit(1.0) - p)))
     near = horner(r - F.lit(1.6), _AS241_C) / horner(r - F.lit(1.6), _AS241_D)
     far = horner(r - F.lit(5.0), _AS241_E) / horner(r - F.lit(5.0), _AS241_F)
-    tail = F.when(r <= 5.0, near).otherwise(far)
-    return F.when(F.abs(q) <= 0.425, mid).otherwise(F.when(q < 0, -tail).otherwise(tail))
+    return F.when(F.abs(q) <= 0.425, mid).otherwise(F.signum(q) * F.when(r <= 5.0, near).otherwise(far))
 
 
 def chi2_sf_even(stat: Column, dof: int) -> Column:
